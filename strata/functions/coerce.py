@@ -30,7 +30,7 @@ def to_key(c: Column) -> Column:
 def to_date_ymd(c: Column) -> Column:
     """Real calendar date written year-month-day; anything else is NULL."""
     t = trim_unicode(c)
-    return F.when(t.rlike(YMD_DATE), F.try_to_date(t, F.lit("yyyy-M-d")))
+    return F.when(t.rlike(YMD_DATE), F.try_to_date(t, "yyyy-M-d"))
 
 
 def to_finite_number(c: Column) -> Column:
