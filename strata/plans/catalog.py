@@ -14,8 +14,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import analytics, audit, gold, sketches
+from strata.plans import analytics, audit, gold, jobs, runs, sketches
 from strata.plans.silver import AS_OF, Silver, build_silver
+from strata.sources import export, lake, listing
 from strata.sources.bronze import landed_before, read_landed
 
 GENERATED_AT = "2026-06-30T00:00:00"
@@ -292,3 +293,55 @@ def approx_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def montant_quantiles_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.amount_quantiles(_fact_achats(silver_of(spark, folder)))
+
+
+# ---- jobs: each call writes a new run under the lake root of the session --------------------
+
+def bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
+    run = jobs.new_run(spark, lake.lake_root(spark))
+    jobs.land_bronze(spark, run, read_landed(spark, folder))
+    return jobs.landed_counts(jobs.read_run_bronze(spark, run))
+
+
+def silver_job(spark: SparkSession, folder: str) -> DataFrame:
+    run = jobs.new_run(spark, lake.lake_root(spark))
+    jobs.land_bronze(spark, run, read_landed(spark, folder))
+    jobs.run_silver(spark, run)
+    return run.read(spark, "silver", "quality_report")
+
+
+def gold_job(spark: SparkSession, folder: str) -> DataFrame:
+    run = jobs.new_run(spark, lake.lake_root(spark))
+    jobs.land_bronze(spark, run, read_landed(spark, folder))
+    jobs.run_silver(spark, run)
+    jobs.run_gold(spark, run, GENERATED_AT)
+    return jobs.table_counts(spark, run, ("gold",)).select("table_name", "rows")
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    run = jobs.full_refresh(spark, lake.lake_root(spark), read_landed(spark, folder), AS_OF, GENERATED_AT)
+    return jobs.table_counts(spark, run)
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    path = lake.lake_root(spark) + "/exports/kpi_by_country"
+    export.write_csv(kpi_by_country(spark, folder), path)
+    return export.read_csv_text(spark, path)
+
+
+# ---- runs and landing folders ---------------------------------------------------------------
+
+def latest_run(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.latest_run(spark.read.parquet(f"{folder}/run_pointers.parquet"))
+
+
+def run_pointer_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.run_pointer_audit(spark.read.parquet(f"{folder}/run_pointers.parquet"))
+
+
+def source_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return listing.source_inventory(spark.read.parquet(f"{folder}/source_listing.parquet"))
+
+
+def changed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return listing.changed_sources(spark.read.parquet(f"{folder}/source_listing.parquet"))
