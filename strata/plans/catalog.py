@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.defects import inject_defects as _inject_defects
 from strata.plans import analytics, audit, gold, jobs, runs, sketches
 from strata.plans.silver import AS_OF, Silver, build_silver
 from strata.sources import export, lake, listing
@@ -345,3 +346,7 @@ def source_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def changed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return listing.changed_sources(spark.read.parquet(f"{folder}/source_listing.parquet"))
+
+
+def inject_defects(spark: SparkSession, folder: str) -> DataFrame:
+    return _inject_defects(silver_of(spark, folder).achats.clean())
