@@ -9,13 +9,14 @@ computed once even when several branches of the plan need it.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.defects import inject_defects as _inject_defects
-from strata.plans import analytics, audit, gold, jobs, runs, sketches
+from strata.plans import analytics, audit, gold, incremental, jobs, runs, sketches
 from strata.plans.silver import AS_OF, Silver, build_silver
 from strata.sources import export, lake, listing
 from strata.sources.bronze import landed_before, read_landed
@@ -350,3 +351,10 @@ def changed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def inject_defects(spark: SparkSession, folder: str) -> DataFrame:
     return _inject_defects(silver_of(spark, folder).achats.clean())
+
+
+def incremental_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean purchases after merging every landed file one at a time into a new silver state."""
+    state_dir = f"{lake.lake_root(spark)}/incremental/{uuid.uuid4().hex}"
+    state = incremental.merge_files(spark, state_dir, read_landed(spark, folder), AS_OF)
+    return state.table("achats_clean")
