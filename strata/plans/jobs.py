@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.gold import GOLD_TABLES, Gold
 from strata.plans.retail import DATASETS, POSITION
+from strata.plans.runs import latest_run
 from strata.plans.silver import AS_OF, build_silver
 from strata.sources import lake
 
@@ -134,6 +135,18 @@ def full_refresh(spark: SparkSession, root: str, bronze: Mapping[str, DataFrame]
     return run
 
 
+def read_latest(spark: SparkSession, root: str, table: str, layer: str = "gold") -> DataFrame:
+    """A table of the run readers currently see: the newest published pointer's run.
+
+    With nothing published yet, the table is read from ``<root>/<layer>/<table>``, the place an
+    unversioned deployment writes it.
+    """
+    newest = latest_run(lake.read_pointers(spark, root)).select("run_id").collect()
+    if not newest:
+        return spark.read.parquet(f"{root.rstrip('/')}/{layer}/{table}")
+    return Run(root, newest[0]["run_id"]).read(spark, layer, table)
+
+
 def table_counts(spark: SparkSession, run: Run, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> DataFrame:
     """(layer, table_name, rows) for every table the run wrote in ``layers``.
 

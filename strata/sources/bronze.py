@@ -7,7 +7,9 @@ which decides the surviving copy of a duplicated key, is landed_at, then src_fil
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,25 +38,59 @@ def landed_before(bronze: dict[str, DataFrame], cutoff: str) -> dict[str, DataFr
     return {k: v.filter(F.col("landed_at") < t) for k, v in bronze.items()}
 
 
-def csv_reader(spark: SparkSession, multi_line: bool = False):
-    """A CSV reader for delivered files: header first, every column text, doubled-quote escapes.
+# An unquoted empty field is a missing value and a quoted one ("") an empty text.  Spark's CSV
+# reader makes both NULL when its null text is the empty string, so it is given a text that no
+# delivered file holds.
+NULL_MARK = "\u0000"
 
-    Line breaks inside quoted fields need ``multi_line``, which stops Spark from splitting a
-    file across tasks, so it is off unless asked for.
-    """
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("escape", '"').option("multiLine", multi_line).option("mode", "PERMISSIVE"))
+# Delivered CSV: header first, every column text, doubled-quote escapes.  Multi-line parsing keeps
+# quoted line breaks inside their field and reads each file whole in one task, which is what keeps
+# a file's rows in order for numbering them.
+LANDING_CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": NULL_MARK,
+                       "mode": "PERMISSIVE"}
+
+LANDING_PATH = "_landing_path"
+_SEQ = "_landing_seq"
+
+
+def landing_glob(root: str, dataset: str) -> str:
+    """The files of a dataset: ``*.csv`` directly inside ``<root>/landing/<dataset>/``."""
+    return f"{root.rstrip('/')}/landing/{dataset}/*.csv"
+
+
+def with_file(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Data columns plus the file path and landing time (modification time, session time zone)."""
+    return raw.select(*columns, F.col("_metadata.file_path").alias(LANDING_PATH),
+                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"))
 
 
-def with_position(raw: DataFrame, line_column: str = "_line") -> DataFrame:
-    """Add src_file, src_line and landed_at to rows read from landing files.
+def positioned(files: DataFrame, dataset: str, columns: Sequence[str]) -> DataFrame:
+    """Rows read by ``with_file`` with src_file, src_line and landed_at.
 
-    ``landed_at`` is the file's modification time and ``src_file`` its path; ``src_line`` comes
-    from a column numbering the rows of each file (see ``number_lines``).
+    The sequence number is taken right after the scan, where each file's rows are contiguous and
+    in file order within one task; numbering within a file then follows it.  ``src_line`` counts
+    the header as line 1 and ``src_file`` is ``landing/<dataset>/<name>.csv``.
     """
-    return (raw.withColumn("src_file", F.col("_metadata.file_path"))
-            .withColumn("landed_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
-            .withColumnRenamed(line_column, "src_line"))
+    seq = files.withColumn(_SEQ, F.monotonically_increasing_id())
+    line = F.row_number().over(Window.partitionBy(LANDING_PATH).orderBy(_SEQ)) + 1
+    name = F.url_decode(F.element_at(F.split(F.col(LANDING_PATH), "/"), -1))
+    return seq.select(
+        *columns,
+        F.concat(F.lit(f"landing/{dataset}/"), name).alias("src_file"),
+        line.cast("bigint").alias("src_line"),
+        "landed_at",
+    )
+
+
+def read_landing_files(spark: SparkSession, root: str, dataset: str, columns: Sequence[str]) -> DataFrame:
+    """Land every current file of one dataset folder: text columns plus source position."""
+    raw = spark.read.schema(text_schema(list(columns))).options(**LANDING_CSV_OPTIONS).csv(landing_glob(root, dataset))
+    return positioned(with_file(raw, columns), dataset, columns)
+
+
+def read_landing(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The three datasets of a landing area, by dataset name, as landed rows."""
+    return {d.name: read_landing_files(spark, root, d.name, d.data_columns) for d in DATASETS}
 
 
 def text_schema(columns: list[str]) -> T.StructType:
