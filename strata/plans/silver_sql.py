@@ -84,7 +84,7 @@ achats_clean AS (
     SELECT *, row_number() OVER (PARTITION BY id_achat ORDER BY {ORDER}) AS rn
     FROM achats_judged WHERE len(reject_reasons) = 0) WHERE rn = 1)"""
 
-_PROMO_JUDGED = _CLIENTS_JUDGED + f""",
+_PROMO_ONLY = f""",
 promo_typed AS (
   SELECT {_key('id_client')} AS id_client, {_key('promo_id')} AS promo_id,
          {_text('promo_name')} AS promo_name, {_number('promo_value')} AS promo_value, {POS}
@@ -104,6 +104,11 @@ promo_clean AS (
     SELECT *, row_number() OVER (PARTITION BY promo_id ORDER BY {ORDER}) AS rn
     FROM promo_judged WHERE len(reject_reasons) = 0) WHERE rn = 1)"""
 
+_PROMO_JUDGED = _CLIENTS_JUDGED + _PROMO_ONLY
+
+# Every silver table as a common table expression, for statements that build on several of them.
+SILVER_CTES = _ACHATS_JUDGED + _PROMO_ONLY
+
 CLIENTS_CLEAN_SQL = f"WITH {_CLIENTS_JUDGED}\nSELECT * FROM clients_clean"
 CLIENTS_REJECTED_SQL = f"WITH {_CLIENTS_JUDGED}\nSELECT * FROM clients_judged WHERE len(reject_reasons) > 0"
 ACHATS_CLEAN_SQL = f"WITH {_ACHATS_JUDGED}\nSELECT * FROM achats_clean"
