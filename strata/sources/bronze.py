@@ -22,9 +22,24 @@ def bronze_table_path(folder: str, dataset: str) -> str:
     return f"{folder.rstrip('/')}/bronze_{dataset}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it yields fewer partitions than that.
+
+    A dataset held in a few small files scans as a few tasks, and typing and judging every row
+    would then run on a few cores.  A large dataset scans as many tasks and is left as it is, so
+    it pays no extra shuffle.  The round-robin exchange is retry-safe (Spark sorts rows before
+    assigning them), and nothing downstream depends on physical row order: source order is
+    carried in columns.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_bronze(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     """One landed dataset stored as a Parquet table ``bronze_<dataset>`` in ``folder``."""
-    return spark.read.parquet(bronze_table_path(folder, dataset))
+    return spread(spark.read.parquet(bronze_table_path(folder, dataset)))
 
 
 def read_landed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
