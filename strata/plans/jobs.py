@@ -9,7 +9,8 @@ seeing the previous run.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -42,6 +43,25 @@ class Run:
         return spark.read.parquet(self.path(layer, table))
 
 
+# Independent tables of a layer are written as concurrent Spark jobs from this many driver
+# threads, so that small tables do not wait on each other's job start-up while cores are idle.
+WRITERS = 4
+
+
+def in_parallel(tasks: Iterable[Callable[[], object]], workers: int = WRITERS) -> list:
+    """Run independent Spark actions from a few driver threads; the first failure is raised."""
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
+def _write(df: DataFrame, path: str) -> Callable[[], None]:
+    return lambda: df.write.mode("overwrite").parquet(path)
+
+
 def new_run(spark: SparkSession, root: str, run_id: str | None = None) -> Run:
     return Run(root, run_id or lake.new_run_id(spark, root))
 
@@ -58,11 +78,13 @@ def land_bronze(spark: SparkSession, run: Run, bronze: Mapping[str, DataFrame])
         missing = [c for c in (*d.data_columns, *POSITION) if c not in df.columns]
         if missing:
             raise ValueError(f"bronze {d.name}: required columns missing: {missing}")
+    writes = []
     for d in DATASETS:
         df = bronze[d.name]
         extras = [c for c in df.columns if c not in d.data_columns and c not in POSITION]
         text = [F.col(c).cast("string").alias(c) for c in (*d.data_columns, *extras)]
-        df.select(*text, *POSITION).write.mode("overwrite").parquet(run.path("bronze", d.name))
+        writes.append(_write(df.select(*text, *POSITION), run.path("bronze", d.name)))
+    in_parallel(writes)
 
 
 def read_run_bronze(spark: SparkSession, run: Run) -> dict[str, DataFrame]:
@@ -92,19 +114,25 @@ def run_silver(spark: SparkSession, run: Run, as_of: date = AS_OF) -> None:
     bronze = read_run_bronze(spark, run)
     first = build_silver(bronze, as_of)
     clients = first.clients.frame.persist(StorageLevel.MEMORY_AND_DISK)
-    first.clients.clean().write.mode("overwrite").parquet(run.path("silver", "clients_clean"))
-    first.clients.rejected().write.mode("overwrite").parquet(run.path("silver", "clients_rejected"))
-    client_counters = first.clients.counters().collect()
+    *_, client_counters = in_parallel([
+        _write(first.clients.clean(), run.path("silver", "clients_clean")),
+        _write(first.clients.rejected(), run.path("silver", "clients_rejected")),
+        lambda: first.clients.counters().collect(),
+    ])
     clients.unpersist()
 
     s = build_silver(bronze, as_of, clients_clean=run.read(spark, "silver", "clients_clean"))
-    counters = [client_counters]
-    for name, judged in (("achats", s.achats), ("promo", s.promo)):
-        frame = judged.frame.persist(StorageLevel.MEMORY_AND_DISK)
-        judged.clean().write.mode("overwrite").parquet(run.path("silver", f"{name}_clean"))
-        judged.rejected().write.mode("overwrite").parquet(run.path("silver", f"{name}_rejected"))
-        counters.append(judged.counters().collect())
-        frame.unpersist()
+    judged = (("achats", s.achats), ("promo", s.promo))
+    frames = [j.frame.persist(StorageLevel.MEMORY_AND_DISK) for _, j in judged]
+    tasks = []
+    for name, j in judged:
+        tasks += [_write(j.clean(), run.path("silver", f"{name}_clean")),
+                  _write(j.rejected(), run.path("silver", f"{name}_rejected")),
+                  j.counters().collect]
+    results = in_parallel(tasks)
+    for f in frames:
+        f.unpersist()
+    counters = [client_counters, results[2], results[5]]
     rows = [(r["metric"], r["value"]) for part in counters for r in part]
     report = spark.createDataFrame(rows, "metric string, value bigint")
     report.coalesce(1).write.mode("overwrite").parquet(run.path("silver", "quality_report"))
@@ -117,8 +145,7 @@ def run_gold(spark: SparkSession, run: Run, generated_at: str | None = None, pub
     generated_at = generated_at or datetime.now().strftime("%Y-%m-%dT%H:%M:%S")
     g = Gold(run.read(spark, "silver", "clients_clean"), run.read(spark, "silver", "achats_clean"),
              run.read(spark, "silver", "promo_clean"), generated_at)
-    for name, df in g.tables().items():
-        df.write.mode("overwrite").parquet(run.path("gold", name))
+    in_parallel(_write(df, run.path("gold", name)) for name, df in g.tables().items())
     if publish:
         lake.publish(spark, run.root, run.run_id, generated_at)
 
@@ -153,5 +180,7 @@ def table_counts(spark: SparkSession, run: Run, layers: tuple[str, ...] = ("bron
     Each count reads one written Parquet table; the per-table counts are a few rows.
     """
     names = {"bronze": BRONZE_DATASETS, "silver": (*SILVER_TABLES, "quality_report"), "gold": GOLD_TABLES}
-    rows = [(layer, t, run.read(spark, layer, t).count()) for layer in layers for t in names[layer]]
+    tables = [(layer, t) for layer in layers for t in names[layer]]
+    counts = in_parallel((lambda lt=lt: run.read(spark, *lt).count()) for lt in tables)
+    rows = [(layer, t, n) for (layer, t), n in zip(tables, counts)]
     return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
