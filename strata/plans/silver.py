@@ -60,27 +60,33 @@ class Judged:
         return self.frame.filter(F.col(MATCHED).isNull())
 
     def counters(self) -> DataFrame:
-        """The dataset's quality counters as (metric, value) rows."""
+        """The dataset's quality counters as (metric, value) rows.
+
+        One aggregate over one pass of the judged rows: clean rows are the distinct keys among
+        valid rows (every rule set requires the key), and for datasets with a parent the exact
+        copies are the valid rows minus the distinct valid rows over the data columns.
+        """
         p = self.dataset.counter_prefix
-        base = self.frame.agg(
+        valid = is_valid()
+        aggs = [
             F.count(F.lit(1)).alias(f"{p}_total"),
-            F.count_if(is_valid()).alias("_valid"),
-            F.count_if(~is_valid()).alias(f"{p}_rejected"),
+            F.count_if(valid).alias("_valid"),
+            F.count_if(~valid).alias(f"{p}_rejected"),
+            F.count_distinct(F.when(valid, F.col(self.dataset.key))).alias(f"{p}_clean"),
             *rule_counts(self.frame, self.rules, p),
-        )
-        clean_n = self.clean().agg(F.count(F.lit(1)).alias(f"{p}_clean"))
-        parts = [_long(base), _long(clean_n)]
+        ]
         derived = {f"{p}_deduplicated": F.col("_valid") - F.col(f"{p}_clean")}
         if self.dataset.parent_key is not None:
-            distinct_n = self.versions().agg(F.count(F.lit(1)).alias("_distinct"))
-            parts.append(_long(distinct_n))
+            rows = F.struct(*[F.col(c) for c in self.dataset.data_columns])
+            aggs.append(F.count_distinct(F.when(valid, rows)).alias("_distinct"))
             derived = {
                 f"{p}_deduplicated_exact": F.col("_valid") - F.col("_distinct"),
                 f"{p}_deduplicated_by_id": F.col("_distinct") - F.col(f"{p}_clean"),
             }
         names = [f"{p}_total", f"{p}_clean", f"{p}_rejected", *derived,
                  *[f"{p}_rejected_{r.name}" for r in self.rules]]
-        return _combine(parts, names, derived)
+        wide = self.frame.agg(*aggs)
+        return _long(wide.select(*[(derived[n] if n in derived else F.col(n)).alias(n) for n in names]))
 
 
 def _long(one_row: DataFrame) -> DataFrame:
@@ -89,17 +95,6 @@ def _long(one_row: DataFrame) -> DataFrame:
         "metric", F.col("value").cast("bigint").alias("value"))
 
 
-def _combine(parts: list[DataFrame], names: list[str], derived: Mapping[str, object]) -> DataFrame:
-    """Union (metric, value) parts, add derived metrics and keep ``names`` in order."""
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    wide_names = sorted({n for n in names if n not in derived} | {"_valid", "_distinct"})
-    wide = long.agg(*[F.sum(F.when(F.col("metric") == n, F.col("value"))).alias(n) for n in wide_names])
-    wide = wide.select(*[(derived[n] if n in derived else F.col(n)).alias(n) for n in names])
-    return _long(wide)
-
-
 def judge_dataset(bronze: DataFrame, dataset: Dataset, as_of: date = AS_OF,
                   parents: DataFrame | None = None, carry: Sequence[str] = ()) -> Judged:
     """Type a landed dataset, look up its parent if it has one, and evaluate its rules."""
