@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import day_name, day_text, iso_weekday, month_text
-from strata.functions.money import MONEY, exact, exact_sum, money_or_zero, round2
+from strata.functions.money import exact_sum, money_or_zero, round2
 from strata.operators.measures import sales_by
 
 
@@ -169,5 +169,3 @@ def revenue_drift(then: DataFrame, now: DataFrame, key: str) -> DataFrame:
         F.coalesce(F.col("revenue_then").cast(dec), F.lit(0).cast(dec))
     return j.select(key, "revenue_then", "revenue_now", round2(delta).alias("delta"))
 
-
-__all__ = ["MONEY", "exact"]
