@@ -51,6 +51,20 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return picked.select(*[F.col(c) if c in keys else F.col("_first." + c).alias(c) for c in df.columns])
 
 
+def first_valid_per_key(judged: DataFrame, keys: Sequence[str], order: Sequence[str],
+                        columns: Sequence[str]) -> DataFrame:
+    """``first_per_key`` of the valid rows of ``judged``, restricted to ``columns``.
+
+    Validity is folded into the aggregate (invalid rows contribute NULL, which ``min`` skips)
+    instead of filtering first.  A filter would be pushed below the projection that types the
+    rows and repeat that typing inside its condition; with no filter each value is typed once.
+    """
+    rest = [c for c in columns if c not in keys and c not in order]
+    packed = F.when(is_valid(), F.struct(*[F.col(c) for c in (*order, *rest)]))
+    picked = judged.groupBy(*keys).agg(F.min(packed).alias("_first")).filter(F.col("_first").isNotNull())
+    return picked.select(*[F.col(c) if c in keys else F.col("_first." + c).alias(c) for c in columns])
+
+
 def versions(df: DataFrame, data_cols: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Distinct rows over ``data_cols`` (NULL equals NULL), each with its first position."""
     first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.lookup import MATCHED, attach_parent
 from strata.operators.quarantine import (
-    REASONS, first_per_key, is_valid, judge, rejected_rows, rule_counts, valid_rows, versions,
+    REASONS, first_valid_per_key, is_valid, judge, rejected_rows, rule_counts, valid_rows, versions,
 )
 from strata.operators.rules import Rule
 from strata.plans.retail import ACHATS, CLIENTS, PROMO, SOURCE_ORDER, Dataset
@@ -45,7 +45,7 @@ class Judged:
 
     def clean(self, carry: Sequence[str] = ()) -> DataFrame:
         """One row per key: the first valid row in source order."""
-        return first_per_key(self.valid(carry), [self.dataset.key], SOURCE_ORDER)
+        return first_valid_per_key(self.frame, [self.dataset.key], SOURCE_ORDER, [*self.columns, *carry])
 
     def rejected(self) -> DataFrame:
         """Every row failing at least one rule, with the failed rules; copies each appear."""
