@@ -3,7 +3,7 @@
 Each constant is one self-contained query over the views ``bronze_clients``, ``bronze_achats``
 and ``bronze_promo``, built on the silver statements of ``strata.plans.silver_sql``.  Money is
 summed as exact decimals; a rounded mean is computed on scaled integers, so that half-way values
-round up exactly as the contracts say rather than as the nearest double does.
+round half up exactly, not as the nearest double happens to fall.
 """
 
 from strata.plans.silver_sql import SILVER_CTES

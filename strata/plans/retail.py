@@ -1,7 +1,7 @@
 """The retail data model: datasets, their typing, their rules and their allow-lists.
 
 Three datasets land as text: customers (``clients``), purchases (``achats``) and promotions
-(``promo``).  Column names are the model's output contract and stay as the source delivers them.
+(``promo``).  Column names are part of the published tables and stay as the source delivers them.
 """
 
 from __future__ import annotations
