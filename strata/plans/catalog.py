@@ -40,6 +40,15 @@ def _fact_achats(s: Silver) -> DataFrame:
     return gold.fact_achats(achats, gold.dim_produits(achats))
 
 
+def _sales(s: Silver) -> DataFrame:
+    """The purchase fact without its product key, for every report that does not use the key.
+
+    Building the key needs the set of products bought, a second pass over the purchases; the
+    reports below group by product name, country, customer or date instead.
+    """
+    return s.achats.clean(carry=("pays",)).select(*gold.SALES_COLUMNS)
+
+
 def _fact_promos(s: Silver) -> DataFrame:
     return gold.fact_promos(s.promo.clean(carry=("pays",)))
 
@@ -149,19 +158,19 @@ def purchase_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_global(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.kpi_global(_fact_achats(silver_of(spark, folder)), GENERATED_AT)
+    return gold.kpi_global(_sales(silver_of(spark, folder)), GENERATED_AT)
 
 
 def kpi_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.kpi_by_country(_fact_achats(silver_of(spark, folder)))
+    return gold.kpi_by_country(_sales(silver_of(spark, folder)))
 
 
 def kpi_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.kpi_by_product(_fact_achats(silver_of(spark, folder)))
+    return gold.kpi_by_product_of_sales(_sales(silver_of(spark, folder)))
 
 
 def kpi_preview(spark: SparkSession, folder: str) -> DataFrame:
-    kpis = gold.kpi_by_country(_fact_achats(silver_of(spark, folder)))
+    kpis = gold.kpi_by_country(_sales(silver_of(spark, folder)))
     return gold.head_rows(kpis, 5, [F.desc("revenue"), F.asc("pays")])
 
 
@@ -182,24 +191,24 @@ def promo_kpi_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agg_day(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.agg_day(_fact_achats(silver_of(spark, folder)))
+    return gold.agg_day(_sales(silver_of(spark, folder)))
 
 
 def agg_week(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.agg_week(_fact_achats(silver_of(spark, folder)))
+    return gold.agg_week(_sales(silver_of(spark, folder)))
 
 
 def agg_month(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.agg_month(_fact_achats(silver_of(spark, folder)))
+    return gold.agg_month(_sales(silver_of(spark, folder)))
 
 
 def revenue_series(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.revenue_series(gold.agg_day(_fact_achats(silver_of(spark, folder))))
+    return gold.revenue_series(gold.agg_day(_sales(silver_of(spark, folder))))
 
 
 def run_stats(spark: SparkSession, folder: str) -> DataFrame:
     s = silver_of(spark, folder)
-    return gold.run_stats(gold.dim_clients(s.clients.clean()), _fact_achats(s), _fact_promos(s))
+    return gold.run_stats(gold.dim_clients(s.clients.clean()), _sales(s), _fact_promos(s))
 
 
 def _snapshot(spark: SparkSession, folder: str) -> Silver:
@@ -207,28 +216,28 @@ def _snapshot(spark: SparkSession, folder: str) -> Silver:
 
 
 def kpi_global_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.kpi_global(_fact_achats(_snapshot(spark, folder)), GENERATED_AT)
+    return gold.kpi_global(_sales(_snapshot(spark, folder)), GENERATED_AT)
 
 
 def product_revenue_drift(spark: SparkSession, folder: str) -> DataFrame:
-    then = gold.kpi_by_product(_fact_achats(_snapshot(spark, folder)))
-    now = gold.kpi_by_product(_fact_achats(silver_of(spark, folder)))
+    then = gold.kpi_by_product_of_sales(_sales(_snapshot(spark, folder)))
+    now = gold.kpi_by_product_of_sales(_sales(silver_of(spark, folder)))
     return analytics.revenue_drift(then, now, "produit")
 
 
 # ---- analytics over the star schema ---------------------------------------------------------
 
 def country_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.country_month_revenue(_fact_achats(silver_of(spark, folder)))
+    return analytics.country_month_revenue(_sales(silver_of(spark, folder)))
 
 
 def product_country_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.product_country_revenue(_fact_achats(silver_of(spark, folder)))
+    return analytics.product_country_revenue(_sales(silver_of(spark, folder)))
 
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
     s = silver_of(spark, folder)
-    return analytics.customer_summary(gold.dim_clients(s.clients.clean()), _fact_achats(s), _fact_promos(s))
+    return analytics.customer_summary(gold.dim_clients(s.clients.clean()), _sales(s), _fact_promos(s))
 
 
 def promo_uptake_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,55 +255,55 @@ def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     s = silver_of(spark, folder)
-    return analytics.top_customers(_fact_achats(s), gold.dim_clients(s.clients.clean()), 20)
+    return analytics.top_customers(_sales(s), gold.dim_clients(s.clients.clean()), 20)
 
 
 def top_products_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_products_by_country(_fact_achats(silver_of(spark, folder)), 3)
+    return analytics.top_products_by_country(_sales(silver_of(spark, folder)), 3)
 
 
 def revenue_running_total(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.revenue_running_total(_fact_achats(silver_of(spark, folder)))
+    return analytics.revenue_running_total(_sales(silver_of(spark, folder)))
 
 
 def country_month_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.country_month_growth(analytics.country_month_revenue(_fact_achats(silver_of(spark, folder))))
+    return analytics.country_month_growth(analytics.country_month_revenue(_sales(silver_of(spark, folder))))
 
 
 def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.revenue_by_weekday(_fact_achats(silver_of(spark, folder)))
+    return analytics.revenue_by_weekday(_sales(silver_of(spark, folder)))
 
 
 def revenue_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.revenue_by_quarter(_fact_achats(silver_of(spark, folder)))
+    return analytics.revenue_by_quarter(_sales(silver_of(spark, folder)))
 
 
 def promo_without_purchase(spark: SparkSession, folder: str) -> DataFrame:
     s = silver_of(spark, folder)
-    return analytics.promo_without_purchase(_fact_promos(s), _fact_achats(s))
+    return analytics.promo_without_purchase(_fact_promos(s), _sales(s))
 
 
 def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.purchase_gaps(_fact_achats(silver_of(spark, folder)))
+    return analytics.purchase_gaps(_sales(silver_of(spark, folder)))
 
 
 # ---- approximate aggregates -----------------------------------------------------------------
 
 def heavy_buyers_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.heavy_hitters(_fact_achats(silver_of(spark, folder)), "id_client", 0.01, 0.005,
+    return sketches.heavy_hitters(_sales(silver_of(spark, folder)), "id_client", 0.01, 0.005,
                                   count_name="orders_approx")
 
 
 def approx_customers_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_customers_by_day(_fact_achats(silver_of(spark, folder)))
+    return sketches.approx_customers_by_day(_sales(silver_of(spark, folder)))
 
 
 def approx_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_customers_by_country(_fact_achats(silver_of(spark, folder)))
+    return sketches.approx_customers_by_country(_sales(silver_of(spark, folder)))
 
 
 def montant_quantiles_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.amount_quantiles(_fact_achats(silver_of(spark, folder)))
+    return sketches.amount_quantiles(_sales(silver_of(spark, folder)))
 
 
 # ---- jobs: each call writes a new run under the lake root of the session --------------------

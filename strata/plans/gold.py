@@ -96,6 +96,23 @@ def kpi_by_product(fact: DataFrame) -> DataFrame:
     return sales_by(fact, ["id_produit", "produit"]).orderBy(F.desc("revenue"), F.asc("produit"))
 
 
+SALES_COLUMNS = ("id_achat", "id_client", "produit", "date_achat", "montant", "pays")
+
+
+def kpi_by_product_of_sales(sales: DataFrame) -> DataFrame:
+    """``kpi_by_product`` from clean purchases that carry no product key.
+
+    Products are numbered after the aggregation, over one row per product (bounded by the product
+    allow-list), with the numbering ``dim_produits`` uses: 1..N by name over non-null products.
+    A product dimension joined in would need a second pass over the purchases.
+    """
+    per = sales_by(sales, ["produit"])
+    number = F.row_number().over(Window.orderBy(F.col("produit").asc_nulls_last()))
+    keyed = per.withColumn("id_produit", F.when(F.col("produit").isNotNull(), number).cast("int"))
+    return (keyed.select("id_produit", "produit", "revenue", "orders", "customers", "avg_order_value")
+            .orderBy(F.desc("revenue"), F.asc("produit")))
+
+
 def promo_kpi_global(fact: DataFrame, generated_at: str) -> DataFrame:
     return promo_total(fact).withColumn("generated_at", F.lit(generated_at))
 
