@@ -130,6 +130,17 @@ def find_copies(docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
     return looked_up.where("known").unionByName(own)
 
 
+def without_copies(docs: DataFrame) -> DataFrame:
+    """The documents less those whose text another one with a larger doc_id has; rows that repeat both are one."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    plain = F.translate(F.coalesce("text", F.lit("")), upper, upper.lower())
+    stay = (find_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+            .select(F.col("doc_id").alias("_keep_id"), F.col("digest").alias("_kept")).distinct())
+    marked = docs.withColumn("_digest", F.unhex(F.sha2(plain, 256)))
+    same = (F.col("_digest") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_keep_id"))
+    return marked.join(stay, same, "left_semi").dropDuplicates(["_digest", "doc_id"]).drop("_digest")
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of its group of equal texts."""
     found = find_copies(spark.read.parquet(f"{folder}/documents.parquet"))

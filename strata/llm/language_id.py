@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from strata.llm.words import LOWER, slices, texts_of
+from strata.llm.words import LETTERS, LOWER, slices, texts_of
 
 #: Labelled documents per language that the trees are grown from, about.
 SAMPLE = 2000
@@ -26,18 +27,6 @@ _ORDER, _BITS = 3, 6
 #: Bytes of text at which a lead in code length is fully trusted.
 _TRUSTED = 40
 UNKNOWN = "und"
-_FOUND = "doc_id long, lang_pred string, score double, bits double"
-
-
-def _letters() -> np.ndarray:
-    """Bytes as they are counted: A-Z as a-z, and all ASCII that is no letter as a space."""
-    same = LOWER.copy()
-    ascii_letter = (same >= 97) & (same <= 122)
-    same[~ascii_letter & (np.arange(256) < 128)] = 32
-    return same
-
-
-_SEEN_AS = _letters()
 
 
 def _codes(data: np.ndarray, order: int) -> np.ndarray:
@@ -122,7 +111,7 @@ def grow_trees(docs: DataFrame, training: Column, sample: int = SAMPLE) -> Trees
         for batch in batches:
             for part in slices(batch):
                 data, bounds = texts_of(part["text"])
-                data = _SEEN_AS[data].astype(np.uint32)
+                data = LETTERS[data].astype(np.uint32)
                 code = data.copy()
                 for k in range(1, _ORDER + 1):                # four whole bytes; symbols are chosen later
                     before = np.append(np.full(k, 32, np.uint32), data[:-k])
@@ -153,12 +142,13 @@ def grow_trees(docs: DataFrame, training: Column, sample: int = SAMPLE) -> Trees
     symbol[top] = np.arange(len(top))
     packed = sum(symbol[(code >> (8 * k)) & 255].astype(np.int64) << (_BITS * k) for k in range(_ORDER + 1))
     both, which = np.unique(lang.astype(np.int64) << 32 | packed, return_inverse=True)
-    return Trees(langs, symbol[_SEEN_AS], both >> 32, both & 0xFFFFFFFF, np.bincount(which, count))
+    return Trees(langs, symbol[LETTERS], both >> 32, both & 0xFFFFFFFF, np.bincount(which, count))
 
 
-def predict(docs: DataFrame, trees: Trees | None) -> DataFrame:
+def predict(docs: DataFrame, trees: Trees | None, carried: Column | None = None) -> DataFrame:
     """doc_id, lang_pred, score and bits of every document, from its whole text alone.
 
+    `carried`, a column computed from a row of `docs`, is returned with that row as `carried`.
     `bits` is the mean code length of a byte in the predicted language.  A text that is null or has no
     letter is "und", with score 0 and no bits, and so is every text when no language was learnt.  Of
     languages with equal code lengths, the first by name is taken.  Columns other than doc_id and text
@@ -192,10 +182,15 @@ def predict(docs: DataFrame, trees: Trees | None) -> DataFrame:
                     at = np.flatnonzero(full)[use]
                     lang[at] = np.array(own.langs, object)[best[use]]
                     score[at], bits[at] = sure[use], (least / sizes)[use]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(lang, pa.string()), pa.array(score), pa.array(bits, from_pandas=True)],
-                                                 ["doc_id", "lang_pred", "score", "bits"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(of, _FOUND)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["carried"], pa.array(lang, pa.string()), pa.array(score),
+                                                  pa.array(bits, from_pandas=True)], ["doc_id", "carried", "lang_pred", "score", "bits"])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       (F.lit(None).cast("boolean") if carried is None else carried).alias("carried"))
+    schema = T.StructType([rows.schema["doc_id"], rows.schema["carried"], T.StructField("lang_pred", T.StringType()),
+                           T.StructField("score", T.DoubleType()), T.StructField("bits", T.DoubleType())])
+    found = rows.mapInArrow(of, schema)
+    return found.drop("carried") if carried is None else found
 
 
 def _has_letter(texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

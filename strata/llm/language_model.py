@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import blocks
-from strata.llm.words import slices, windows, words_of
+from strata.llm.words import LOWER, slices, windows, words_of
 
 #: Longest n-gram, and the weight k of the shorter context in tokens.
 ORDER, PRIOR = 2, 200.0
@@ -37,7 +37,7 @@ def _tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Names of all tokens, each text between a start and an end, and the start of each text."""
     parts, sizes = [], []
     for part in slices(texts):
-        words = words_of(part["text"], lower=True)
+        words = words_of(part["text"], LOWER)
         size = np.diff(words.first) + 2
         begins = np.cumsum(size) - size
         tokens = np.full(size.sum(), _END, np.uint64)

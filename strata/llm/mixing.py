@@ -137,6 +137,38 @@ def mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = WEIGHTS,
     return placed.drop("number"), ranges
 
 
+def take_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The documents as a mixture takes them: one row per document and repeat, with the words taken.
+
+    Neighbouring ranges stay as they stand in the text; others are joined by a line feed.  n_chars, where
+    `docs` has it, follows the new text.  Ranges meet their document by doc_id and source, which must not
+    repeat among `docs`; rows that repeat both get each other's ranges as well.
+    """
+    taken = ranges.groupBy(F.col("doc_id").alias("_doc_id"), F.col("source").alias("_source"), "first", "repeat").agg(
+        F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_ranges")).drop("first", "repeat")
+    joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_doc_id"]) & docs["source"].eqNullSafe(taken["_source"]))
+
+    columns = docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, spans in zip(batch["text"], batch["_ranges"].to_pylist()):
+                words = words_of(pa.array([text]))
+                data, last, pieces = memoryview(words.data), len(words.starts), []
+                for span in spans:
+                    begin, end = span["start"], min(span["start"] + span["length"], last)
+                    if pieces and pieces[-1][1] == begin:
+                        pieces[-1][1] = end
+                    elif begin < end:
+                        pieces.append([begin, end])
+                texts.append(b"\n".join(bytes(data[words.starts[a] if a else 0:words.ends[b - 1] if b < last else len(data)]) for a, b in pieces).decode())
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if name == "text" else batch[name] for name in columns], names=columns)
+
+    found = joined.select(*[docs[c] for c in columns], "_ranges").mapInArrow(cut, docs.schema)
+    return found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else found
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mixture takes, with its source's size and target."""
     placed, ranges = mix(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import blocks
 from strata.llm.components import components
-from strata.llm.words import join, mix, slices, windows, words_of
+from strata.llm.words import LOWER, join, mix, slices, windows, words_of
 
 #: Largest ratio of sizes in a band; linked sets lie in one band or in neighbours.
 BAND = 1.4
@@ -44,7 +44,7 @@ def shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text of fewer than `n` words has its whole sequence as its only shingle; one without words has none.
     """
-    words = words_of(texts, lower=True)
+    words = words_of(texts, LOWER)
     sizes = np.diff(words.first)
     text = words.text
     name = windows(words.names, n)

@@ -17,8 +17,11 @@ SLICE_BYTES = 4 << 20
 
 _WORD = np.ones(256, bool)
 _WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
-LOWER = np.arange(256, dtype=np.uint8)
+#: Bytes as they are compared: as they are, with A-Z as a-z, and with all ASCII but letters as space too.
+SAME = np.arange(256, dtype=np.uint8)
+LOWER = SAME.copy()
 LOWER[65:91] += 32
+LETTERS = np.where((SAME < 128) & ((LOWER < 97) | (LOWER > 122)), 32, LOWER).astype(np.uint8)
 _BYTE = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _STEP = 0x9E3779B97F4A7C15 | 3
 _BACK = pow(_STEP, -1, 2**64)
@@ -101,11 +104,11 @@ def texts_of(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def words_of(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """Words of each text; with `lower`, A-Z count as a-z."""
+def words_of(texts: pa.Array | pa.ChunkedArray, seen_as: np.ndarray = SAME) -> Words:
+    """Words of each text, after replacing each byte by what it is seen as."""
     data, bounds = texts_of(texts)
-    if lower:
-        data = LOWER[data]
+    if seen_as is not SAME:
+        data = seen_as[data]
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = _WORD[data]
     before = np.zeros(len(data) + 1, bool)
