@@ -33,6 +33,17 @@ def keep_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows, and remove the shuffle files that they were made from: nothing reads those again."""
+    conf, option = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(option, "false")
+    conf.set(option, "true")
+    try:
+        return rows.select("*").checkpoint()
+    finally:
+        conf.set(option, before)
+
+
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES, *more: Column) -> tuple[DataFrame, int]:
     """doc_id, text, further columns and block of every document, and the number of blocks."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

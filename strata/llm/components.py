@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.blocks import stored
+
 
 def _to_smallest(pairs: DataFrame) -> DataFrame:
     """Add to pairs (a, b) the smallest of a and all its b."""
@@ -22,7 +24,7 @@ def components(links: DataFrame) -> DataFrame:
     Both columns are long.  A node linked only to itself, or to null, is not listed.
     """
     larger, smaller = F.greatest("a", "b"), F.least("a", "b")
-    now = links.where("a != b").select(larger.alias("a"), smaller.alias("b")).distinct().checkpoint()
+    now = stored(links.where("a != b").select(larger.alias("a"), smaller.alias("b")).distinct())
     before = None
     while True:
         state = now.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
@@ -33,5 +35,5 @@ def components(links: DataFrame) -> DataFrame:
         both = now.union(now.select("b", "a"))
         large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         small = _to_smallest(large)
-        now = (small.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-               .union(small.select("a", "low")).distinct().checkpoint())
+        now = stored(small.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                     .union(small.select("a", "low")).distinct())

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.blocks import keep_checkpoints
+from strata.llm.blocks import keep_checkpoints, stored
 
 #: Digests in a shard, about, and digests per seed.
 SHARD, PER_SEED = 1024, 4
@@ -77,7 +77,7 @@ def build_index(found: DataFrame) -> DataFrame:
     """Index of the distinct digests in a table of doc_id and digest; of equal texts the largest doc_id stays."""
     spark = found.sparkSession
     keep_checkpoints(spark)
-    groups = found.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("copies")).checkpoint()
+    groups = stored(found.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("copies")))
     shards = 1 + groups.count() // SHARD
 
     def shard(table: pa.Table) -> pa.Table:
@@ -88,10 +88,10 @@ def build_index(found: DataFrame) -> DataFrame:
         return pa.table({"shard": table["shard"][:1], "seeds": pa.array([seeds.tolist()], pa.list_(pa.int64())),
                          "slots": pa.array([rows], pa.list_(pa.struct([("digest", pa.binary()), ("keep_id", pa.int64()), ("copies", pa.int64())])))})
 
-    return (groups.select("digest", "keep_id", "copies", _number(4).alias("a"), _number(8).alias("b"), _number(12).alias("c"),
+    return stored(groups.select("digest", "keep_id", "copies", _number(4).alias("a"), _number(8).alias("b"), _number(12).alias("c"),
                           _shard(shards).alias("shard"))
             .groupBy("shard").applyInArrow(shard, f"shard long, seeds array<bigint>, slots {_SLOTS}")
-            .withColumn("shards", F.lit(shards)).checkpoint())
+            .withColumn("shards", F.lit(shards)))
 
 
 def _shard(shards: int) -> Column:
@@ -121,10 +121,10 @@ def find_copies(docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
     doc_id and a text all name that doc_id.
     """
     keep_checkpoints(docs.sparkSession)
-    found = digests(docs).checkpoint()
+    found = stored(digests(docs))
     if history is None:
         return look_up(found, build_index(found))
-    looked_up = look_up(found, build_index(digests(history))).checkpoint()
+    looked_up = stored(look_up(found, build_index(digests(history))))
     new = looked_up.where(~F.col("known")).select("doc_id", "digest")
     own = look_up(new, build_index(new)).withColumn("known", F.lit(False))
     return looked_up.where("known").unionByName(own)

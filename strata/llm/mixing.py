@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from strata.llm.blocks import keep_checkpoints
+from strata.llm.blocks import keep_checkpoints, stored
 from strata.llm.words import slices, words_of
 
 #: Words in a block, draws in an output shard, and documents in a stretch of a source, about.
@@ -71,7 +71,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def laid_out(docs: DataFrame) -> DataFrame:
     """Add first, the place of a document's first word in its source; the order is pseudorandom."""
     keep_checkpoints(docs.sparkSession)
-    sizes = word_counts(docs).checkpoint()
+    sizes = stored(word_counts(docs))
     stretches = 1 + sizes.count() // STRETCH
     sizes = sizes.withColumn("stretch", F.pmod(F.xxhash64("doc_id", "size"), F.lit(stretches)))
     before = W.partitionBy("source").orderBy("stretch").rowsBetween(W.unboundedPreceding, -1)
@@ -98,7 +98,7 @@ def mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = WEIGHTS,
     driver.
     """
     spark = docs.sparkSession
-    placed = laid_out(docs).checkpoint()
+    placed = stored(laid_out(docs))
     totals = sorted(((r[0], r[1]) for r in placed.groupBy("source").agg(F.sum("size")).collect()),
                     key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [size for _, size in totals]

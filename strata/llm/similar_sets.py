@@ -1,15 +1,16 @@
 """Link documents whose sets of word shingles are similar, and name the component of each.
 
-Two sets link when their Jaccard similarity reaches a threshold.  The join runs in three steps:
+Two sets link when their Jaccard similarity reaches a threshold.  The join runs in four steps:
 
 1. Blocks of documents ask how many documents have each of their shingles.  A set with too few shared
    shingles has no partner.  The rest keep a sorted array of shingles, bitmaps of hashed shingles, and
    the rarest shingles, of which linked sets always have one in common.
 2. Every set is compared with a few hubs: sets that many of its rare shingles lead to.  This joins
    most copies of one text at a cost that grows with their number, not with its square.
-3. A tile holds the sets of one size band that have a rare shingle in common.  Tiles within one
-   component are done.  In others, sets of different components are paired when the bits in which
-   their bitmaps differ leave room for enough overlap; the sorted arrays decide.
+3. A tile holds the sets of one size band that share rare shingles.  Tiles within one component are
+   done.  In others, each set is compared with the one of another component whose bitmap is nearest.
+4. Of what is still apart, sets are paired when the bits in which their bitmaps differ leave room for
+   enough overlap; the sorted arrays decide.
 
 Large tiles are cut into cells of bounded size.  Nothing is sampled: hubs only save later work.
 """
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from strata.llm.words import LOWER, join, mix, slices, windows, words_of
 #: Largest ratio of sizes in a band; linked sets lie in one band or in neighbours.
 BAND = 1.4
 #: Widest bitmap in bits, sets of a cell, and hubs that each set is compared with.
-WIDEST, CELL, HUBS = 2048, 2048, 4
+WIDEST, CELL, HUBS = 4096, 2048, 4
 _SETS = "doc_id long, n_shingles long, node long, names binary, band int, own_bits binary, next_bits binary, rare array<bigint>"
 _SETS_OUT = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("names", pa.binary()), ("band", pa.int32()),
                        ("own_bits", pa.binary()), ("next_bits", pa.binary()), ("rare", pa.list_(pa.int64()))])
@@ -67,7 +68,7 @@ def shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _bitmap(names: np.ndarray, band: int) -> bytes:
     """Bits of hashed shingles; all sets of a band get the same width."""
-    width = min(WIDEST, 64 << max(0, math.ceil(math.log2(BAND ** (band + 1) / 32))))
+    width = min(WIDEST, 64 << max(0, math.ceil(math.log2(BAND ** (band + 1) / 16))))
     bits = np.zeros(width, bool)
     bits[(names >> np.uint64(7)) & np.uint64(width - 1)] = True
     return np.packbits(bits).tobytes()
@@ -159,45 +160,60 @@ def _hub_pairs(sets: DataFrame) -> DataFrame:
     return met.withColumn("place", place).where(F.col("place") <= HUBS).select("a", "b")
 
 
-def _cells(sets: DataFrame, rooted: DataFrame) -> DataFrame:
-    """Sets of tiles that hold more than one component, dealt into cells.
+def _cells(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Sets that share rare shingles but not the component, dealt into cells.
 
-    Sets of a tile's largest component meet only the others; the others meet all.  Both are cut into
-    parts of about CELL sets, and a cell holds two parts.
+    A shingle's lead is its smallest set by hash.  Copies of one text share many rare shingles, and mostly
+    one lead, so a tile holds all sets of a size band that share a rare shingle with one lead.  Sets of a
+    tile's largest component meet only the others; the others meet all.  Both are cut into parts of about
+    CELL sets, and a cell holds two parts.
     """
-    shown = sets.join(rooted, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    placed = shown.select("node", "root", "band", F.explode("rare").alias("rare"))
-    placed = placed.select("node", "root", "rare", F.explode(F.array("band", F.col("band") + 1)).alias("tile"), "band")
-    tiles = (placed.groupBy("rare", "tile", "root").agg(F.count("*").alias("n"), F.max((F.col("band") == F.col("tile")).cast("int")).alias("own"))
-             .groupBy("rare", "tile").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("n_main"),
-                                          F.sum("n").alias("n"), F.count("*").alias("roots"), F.max("own").alias("own"))
-             .where("roots > 1 and own = 1")
-             .select("rare", "tile", "main", F.ceil(F.col("n_main") / CELL).alias("mains"), F.ceil((F.col("n") - F.col("n_main")) / CELL).alias("others")))
-    met = placed.join(tiles, ["rare", "tile"])
-    mains, others, main = F.sequence(F.lit(0), F.col("mains") - 1), F.sequence(F.lit(0), F.col("others") - 1), F.col("root") == F.col("main")
+    placed = (sets.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "band", F.explode("rare").alias("rare"))
+              .select("node", "root", "band", "rare", F.explode(F.array("band", F.col("band") + 1)).alias("tile")))
+    own = F.col("band") == F.col("tile")
+    leads = (placed.groupBy("rare", "tile").agg(F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("lead"), F.min("root").alias("low"),
+                                                F.max("root").alias("high"), F.max(own.cast("int")).alias("own"))
+             .where("low != high and own = 1").select("rare", "tile", "lead"))
+    members = placed.join(leads, ["rare", "tile"]).select("lead", "tile", "node", "root", own.alias("own")).distinct()
+    tiles = (members.groupBy("lead", "tile", "root").agg(F.count("*").alias("n"))
+             .groupBy("lead", "tile").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"))
+             .select("lead", "tile", "main", F.ceil(F.col("n_main") / CELL).alias("mains"), F.ceil((F.col("n") - F.col("n_main")) / CELL).alias("others")))
+    main = F.col("root") == F.col("main")
+    mains, others = (F.sequence(F.lit(0).cast("long"), F.col(c) - 1) for c in ("mains", "others"))
     part = F.pmod(F.xxhash64("node"), F.when(main, F.col("mains")).otherwise(F.col("others")))
-    cells = F.when(main, F.transform(others, lambda q: F.struct(F.lit(-1).cast("long").alias("i"), F.col("part").alias("p"), q.alias("q")))).otherwise(F.concat(
-        F.transform(mains, lambda p: F.struct(F.lit(-1).cast("long").alias("i"), p.alias("p"), F.col("part").alias("q"))),
-        F.transform(others, lambda q: F.struct(F.lit(0).cast("long").alias("i"), F.least("part", q).alias("p"), F.greatest("part", q).alias("q")))))
-    dealt = met.withColumn("part", part).select("rare", "tile", "node", "root", F.explode(cells).alias("cell"))
-    bits = F.when(F.col("band") == F.col("tile"), F.col("own_bits")).otherwise(F.col("next_bits"))
-    return (dealt.join(sets.select("node", "band", "own_bits", "next_bits", "n_shingles"), "node")
-            .select(F.xxhash64("rare", "tile", "cell").alias("cell"), "node", "root", F.col("n_shingles").alias("size"),
-                    (F.col("band") == F.col("tile")).alias("own"), bits.alias("bits")))
-
-
-def _candidates(cells: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components in a cell whose bitmaps leave room for enough overlap."""
+
+    def cell(kind: int, p: Column, q: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), p.alias("p"), q.alias("q"))
+
+    cells = F.when(main, F.transform(others, lambda q: cell(0, F.col("part"), q))).otherwise(F.concat(
+        F.transform(mains, lambda p: cell(0, p, F.col("part"))),
+        F.when(F.col("others") > 1, F.transform(others, lambda q: cell(1, F.least("part", q), F.greatest("part", q)))).otherwise(F.array().cast(
+            "array<struct<kind:int,p:bigint,q:bigint>>"))))
+    dealt = members.join(tiles, ["lead", "tile"]).withColumn("part", part).select("lead", "tile", "node", "root", "own", F.explode(cells).alias("cell"))
+    bits = F.when(F.col("own"), F.col("own_bits")).otherwise(F.col("next_bits"))
+    return (dealt.join(sets.select("node", "own_bits", "next_bits", "n_shingles"), "node")
+            .select(F.xxhash64("lead", "tile", "cell").alias("cell"), "node", "root", F.col("n_shingles").alias("size"), "own", bits.alias("bits")))
+
+
+def _candidates(cells: DataFrame, percent: int, best: bool = False) -> DataFrame:
+    """Pairs of different components in a cell whose bitmaps leave room for enough overlap.
+
+    With `best`, each set is paired only with the one that its bitmap resembles most.
+    """
     def pairs(cell: pa.Table) -> pa.Table:
         node, root, size, own = (cell[c].to_numpy() for c in ("node", "root", "size", "own"))
         bits = np.frombuffer(b"".join(cell["bits"].to_pylist()), np.uint64).reshape(len(node), -1)
         found = []
-        for k in np.flatnonzero(own):
-            other = np.flatnonzero((root != root[k]) & (~own | (node > node[k])))
+        for k in range(len(node)) if best else np.flatnonzero(own):
+            apart = root != root[k]
+            other = np.flatnonzero(apart & (own | own[k]) if best else apart & (~own | (node > node[k])))
             differ = np.bitwise_count(bits[other] ^ bits[k]).sum(1, dtype=np.int64)
             both = size[other] + size[k]
             most = (both - differ) // 2                      # shingles in common, at most
-            other = other[100 * most >= percent * (both - most)]
+            fits = 100 * most >= percent * (both - most)
+            if best and fits.any():
+                fits = [int(np.argmax(most / (both - most)))]
+            other = other[fits]
             found.append(np.stack([np.minimum(node[other], node[k]), np.maximum(node[other], node[k])]))
         a, b = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
         return pa.Table.from_arrays([pa.array(a), pa.array(b)], schema=_PAIRS)
@@ -215,10 +231,13 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 75, block_bytes: in
     doc_id never names a component of others.  Columns other than doc_id and text are ignored.
     """
     blocks.keep_checkpoints(docs.sparkSession)
-    found = shingle_sets(docs, n, percent, block_bytes).checkpoint()
-    sets = (found.where("names is not null").drop("doc_id").dropDuplicates(["node"])).checkpoint()
-    near = components(verified(_hub_pairs(sets), sets, percent)).checkpoint()
-    far = verified(_candidates(_cells(sets, near), percent), sets, percent)
+    found = blocks.stored(shingle_sets(docs, n, percent, block_bytes))
+    sets = blocks.stored(found.where("names is not null").drop("doc_id").dropDuplicates(["node"]))
+    links = blocks.stored(verified(_hub_pairs(sets), sets, percent))
+    nearest = blocks.stored(_candidates(_cells(sets, components(links)), percent, best=True))
+    joining = blocks.stored(verified(nearest, sets, percent))
+    near = blocks.stored(components(links.union(joining)))
+    far = blocks.stored(verified(blocks.stored(_candidates(_cells(sets, near), percent)), sets, percent))
     root = near.select(F.col("node").alias("of"), "root")
     for side in ("a", "b"):                                       # links between components
         far = far.join(root, F.col(side) == F.col("of"), "left").withColumn(side, F.coalesce("root", side)).drop("of", "root")
@@ -226,7 +245,7 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 75, block_bytes: in
     linked = near.join(top, "root", "left").select("node", F.coalesce("top", "root").alias("root")).union(
         top.join(near, top["root"] == near["node"], "left_anti").select("root", "top"))
     nodes = found.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    rooted = nodes.join(linked, "node", "left").where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "node")).checkpoint()
+    rooted = blocks.stored(nodes.join(linked, "node", "left").where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "node")))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(least, "root").select("node", "component_id")
     return (found.select("doc_id", "n_shingles", "node").join(named, "node", "left")
