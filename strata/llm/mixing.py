@@ -133,7 +133,7 @@ def mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = WEIGHTS,
                 F.floor(F.col("first") / block_words), F.floor((last - 1) / block_words))))
             .withColumn("start", F.greatest(F.col("first"), F.col("block") * block_words) - F.col("first"))
             .withColumn("length", F.least(last, (F.col("block") + 1) * block_words) - F.col("first") - F.col("start")))
-    ranges = taken.join(held, ["number", "block"]).select("shard", "draw", "repeat", "doc_id", "source", "first", "start", "length")
+    ranges = taken.hint("merge").join(held, ["number", "block"]).select("shard", "draw", "repeat", "doc_id", "source", "first", "start", "length")
     return placed.drop("number"), ranges
 
 
