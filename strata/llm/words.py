@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Most bytes of text that are turned into arrays at once; one longer text is taken whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _WORD = np.ones(256, bool)
 _WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
