@@ -25,7 +25,7 @@ def product_country_revenue(fact: DataFrame) -> DataFrame:
         F.count_distinct("id_client").alias("customers"))
     country_total = F.sum("_sum").over(Window.partitionBy("pays"))
     return per.select("pays", "produit", round2(F.col("_sum")).alias("revenue"), "orders", "customers",
-                      F.try_divide(F.col("_sum"), country_total).cast("double").alias("share"))
+                      F.try_divide(F.col("_sum").cast("double"), country_total.cast("double")).alias("share"))
 
 
 def customer_summary(dim_c: DataFrame, fact_a: DataFrame, fact_p: DataFrame) -> DataFrame:

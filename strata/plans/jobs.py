@@ -165,11 +165,11 @@ def full_refresh(spark: SparkSession, root: str, bronze: Mapping[str, DataFrame]
 def read_latest(spark: SparkSession, root: str, table: str, layer: str = "gold") -> DataFrame:
     """A table of the run readers currently see: the newest published pointer's run.
 
-    With nothing published yet, the table is read from ``<root>/<layer>/<table>``, the place an
-    unversioned deployment writes it.
+    With nothing published yet, or where the newest pointer has an empty run id, the table is read
+    from ``<root>/<layer>/<table>``, the place an unversioned deployment writes it.
     """
     newest = latest_run(lake.read_pointers(spark, root)).select("run_id").collect()
-    if not newest:
+    if not newest or not newest[0]["run_id"]:
         return spark.read.parquet(f"{root.rstrip('/')}/{layer}/{table}")
     return Run(root, newest[0]["run_id"]).read(spark, layer, table)
 

@@ -60,9 +60,10 @@ NULL_MARK = "\u0000"
 
 # Delivered CSV: header first, every column text, doubled-quote escapes.  Multi-line parsing keeps
 # quoted line breaks inside their field and reads each file whole in one task, which is what keeps
-# a file's rows in order for numbering them.
+# a file's rows in order for numbering them.  A file whose header differs from the expected columns
+# stops the read: bound by position, its values would land under the wrong names.
 LANDING_CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": NULL_MARK,
-                       "mode": "PERMISSIVE"}
+                       "mode": "PERMISSIVE", "enforceSchema": "false"}
 
 LANDING_PATH = "_landing_path"
 _SEQ = "_landing_seq"

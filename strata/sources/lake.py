@@ -69,15 +69,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def new_run_id(spark: SparkSession, root: str, now: datetime | None = None) -> str:
-    """A run id ``yyyyMMdd_HHmmss`` whose folder does not exist yet.
+    """A run id ``yyyyMMdd_HHmmss`` that no other run has.
 
-    Two runs starting in the same second would collide, so the later one takes the next free
-    second.
+    The run's folder gets a marker file at once.  Of two runs starting in the same second, only one
+    can create it; the other takes the next free second.
     """
     t = (now or datetime.now()).replace(microsecond=0)
     while True:
         run_id = t.strftime("%Y%m%d_%H%M%S")
-        if not path_exists(spark, run_dir(root, run_id)):
+        fs, marker = _fs(spark, f"{run_dir(root, run_id)}/_started")
+        if not fs.exists(marker.getParent()) and fs.createNewFile(marker):
             return run_id
         t += timedelta(seconds=1)
 

@@ -1,8 +1,12 @@
 """Landing CSV files: positions, missing versus empty values, quoted line breaks, other files."""
 
 import os
+from datetime import datetime
 
-from strata.plans import catalog, jobs
+import pytest
+from pyspark.sql import functions as F
+
+from strata.plans import analytics, catalog, jobs
 from strata.sources import lake
 from strata.sources.bronze import read_landing, read_landing_files
 from strata.sources.tables import read_table
@@ -66,3 +70,30 @@ def test_read_table_accepts_a_file_or_a_folder_of_parts(spark, scratch, data_dir
     part = [p for p in os.listdir(one) if p.startswith("part-")][0]
     assert read_table(spark, folder).count() == df.count()
     assert read_table(spark, f"{one}/{part}", "json").count() == df.count()
+
+
+def test_a_reordered_header_stops_the_read(spark, scratch):
+    root = f"{scratch}/landing-reordered"
+    _write(f"{root}/landing/promo/p.csv", "promo_id,id_client,promo_name,promo_value\n1,7,WELCOME10,5\n", 1_775_000_000)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_landing_files(spark, root, "promo", ["id_client", "promo_id", "promo_name", "promo_value"]).collect()
+
+
+def test_runs_started_in_one_second_get_different_ids(spark, scratch):
+    now = datetime(2026, 1, 2, 3, 4, 5)
+    assert len({lake.new_run_id(spark, f"{scratch}/run-ids", now) for _ in range(3)}) == 3
+
+
+def test_an_empty_run_id_means_the_unversioned_layout(spark, scratch):
+    root = f"{scratch}/unversioned"
+    spark.range(3).write.parquet(f"{root}/gold/kpi_global")
+    lake.publish(spark, root, "", "2026-01-02T03:04:05")
+    assert jobs.read_latest(spark, root, "kpi_global").count() == 3
+
+
+def test_product_share_is_the_quotient_of_both_sums(spark):
+    rows = [("France", "Camera", 1, 1, "20.00"), ("France", "Laptop", 2, 1, "40.01"), ("Spain", "Camera", 3, 2, "9.00")]
+    fact = (spark.createDataFrame(rows, "pays string, produit string, id_achat long, id_client long, montant string")
+            .withColumn("montant", F.col("montant").cast("double")))
+    got = {(r.pays, r.produit): r.share for r in analytics.product_country_revenue(fact).collect()}
+    assert got == {("France", "Camera"): 20.0 / 60.01, ("France", "Laptop"): 40.01 / 60.01, ("Spain", "Camera"): 1.0}
