@@ -27,6 +27,8 @@ from strata.llm.words import LOWER, slices, windows, words_of
 
 #: Longest n-gram, and the weight k of the shorter context in tokens.
 ORDER, PRIOR = 2, 200.0
+#: Bytes of text in a block, about; a block's automaton takes some fifty times as much memory.
+AUTOMATON_BYTES = 4 << 20
 _START, _END = np.uint64(1), np.uint64(2)
 _SCORES = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 _SCORED = pa.schema([("doc_id", pa.int64()), ("training", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
@@ -140,12 +142,12 @@ def _vocabulary(docs: DataFrame, training: Column) -> tuple[int, int]:
 
     counted = (docs.where(training).select(F.col("text").cast("string").alias("text"))
                .mapInArrow(names, "name long, n long").groupBy("name").agg(F.sum("n").alias("n")))
-    found = counted.agg(F.sum("n"), F.count("*")).first()
+    found = blocks.stored(counted.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct"))).first()
     return found[0] or 0, found[1]
 
 
 def score_texts(docs: DataFrame, training: Column, order: int = ORDER, prior: float = PRIOR,
-                block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
+                block_bytes: int = AUTOMATON_BYTES) -> DataFrame:
     """Log10 probability of every document under a model of the documents where `training` holds.
 
     Returns doc_id, training, n_tokens, n_known (tokens seen in training), train_tokens, base_score
@@ -153,10 +155,11 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER, prior: fl
     token.  Where `training` is null, it is false.  With no training documents every token gets the
     unseen word's probability, 1.  Columns other than doc_id and text are read only by `training`.
     """
+    blocks.keep_checkpoints(docs.sparkSession)
     training = F.coalesce(training, F.lit(False))
     tokens, distinct = _vocabulary(docs, training)
     blocked, count = blocks.in_blocks(docs, block_bytes, training.alias("training"))
-    buckets = 1 + count
+    buckets = 1 + count // 2
 
     def ask(texts: pa.Table) -> pa.Table:
         grams = _Grams(texts.combine_chunks(), order)
