@@ -27,8 +27,8 @@ from strata.llm.words import LOWER, slices, windows, words_of
 
 #: Longest n-gram, and the weight k of the shorter context in tokens.
 ORDER, PRIOR = 2, 200.0
-#: Bytes of text in a block, about; a block's automaton takes some fifty times as much memory.
-AUTOMATON_BYTES = 4 << 20
+#: Bytes of text in a block, about, and tokens that are read in one go.
+AUTOMATON_BYTES, STRETCH = 4 << 20, 64
 _START, _END = np.uint64(1), np.uint64(2)
 _SCORES = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 _SCORED = pa.schema([("doc_id", pa.int64()), ("training", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
@@ -88,47 +88,45 @@ def _total(names: np.ndarray, counts: np.ndarray, at: np.ndarray) -> list[bytes]
 
 
 def _read(grams: _Grams, count: np.ndarray, tokens: int, distinct: int, prior: float) -> np.ndarray:
-    """Log10 probability of each text, by the automaton of the block's n-grams."""
-    root, size = len(grams.names), len(grams.names) + 1
-    n = len(grams.tokens)
-    word = grams.ids[0]
-    chance = (count[word] + 1.0) / (tokens + distinct + 1.0)
-    longest = np.full(n, root)                      # state after each token
-    context = np.full(n, root)                      # context of the order at hand, before each token
-    weight, target = np.zeros(size), np.full(size, root)
-    down, backoff = np.full(size, root), np.zeros(size)
-    arcs = {}
+    """Log10 probability of each text, by the automaton of the block's n-grams.
+
+    A state is named by its length, because its words are always the last ones read; so is the arc that
+    the next word takes.  Texts are cut into stretches that are read side by side.  A stretch first reads
+    as many words of the one before it as a state can hold, which leads to the state that one ends in.
+    """
+    order, n = len(grams.ids), len(grams.tokens)
+    ending = np.full((order + 1, n), len(grams.names), np.int32)    # n-gram of each length that ends at each token
+    weight, backoff = np.zeros(len(count)), np.log10(prior / (count + prior))
+    chance = (count[grams.ids[0]] + 1.0) / (tokens + distinct + 1.0)
     for k, (ids, ends) in enumerate(zip(grams.ids, grams.ends), 1):
+        ending[k, ends] = ids
         if k > 1:
-            seen_before = count[context[ends]]
-            chance[ends] = (count[ids] + prior * chance[ends]) / (seen_before + prior)
-        below = longest[ends].copy()
-        if k < len(grams.ids):
-            longest[ends] = np.where(count[ids] > 0, ids, below)
-            down[ids], backoff[ids] = below, np.log10(prior / (count[ids] + prior))
-        weight[ids], target[ids] = np.log10(chance[ends]), longest[ends]
-        kept = np.ones(len(ids), bool) if k == 1 else count[ids] > 0
-        _, one = np.unique(ids[kept], return_index=True)
-        key = context[ends][kept][one] * size + word[ends][kept][one]
-        arcs.update(zip(key.tolist(), ids[kept][one].tolist()))
-        moved = np.full(n, root)
-        moved[ends[ends + 1 < n] + 1] = ids[ends + 1 < n]
-        context = moved
-    weight, target, down, backoff = weight.tolist(), target.tolist(), down.tolist(), backoff.tolist()
-    begin = word[0] if n and count[word[0]] else root
-    scores = []
-    for first, last in zip(grams.at[:-1].tolist(), grams.at[1:].tolist()):
-        state, score = int(begin), 0.0
-        for token in word[first + 1:last].tolist():
-            arc = arcs.get(state * size + token)
-            while arc is None:
-                score += backoff[state]
-                state = down[state]
-                arc = arcs.get(state * size + token)
-            score += weight[arc]
-            state = target[arc]
-        scores.append(score)
-    return np.array(scores, np.float64)
+            chance[ends] = (count[ids] + prior * chance[ends]) / (count[ending[k - 1, ends - 1]] + prior)
+        weight[ids] = np.log10(chance[ends])
+
+    scored = np.diff(grams.at) - 1                                  # all but the start
+    parts = -(-scored // STRETCH)
+    text = np.repeat(np.arange(len(parts)), parts)
+    part = np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)
+    own = grams.at[text] + 1 + part * STRETCH
+    stop = np.minimum(own + STRETCH, grams.at[text + 1])
+    at = np.maximum(own - max(1, order - 1), grams.at[text])
+    length, score = np.zeros(len(text), np.int64), np.zeros(len(text))
+    live = np.arange(len(text))
+    while len(live):
+        here, state, cost = at[live], length[live], np.zeros(len(live))
+        arc = ending[state + 1, here]
+        lost = np.flatnonzero((state > 0) & (count[arc] == 0))
+        while len(lost):                                            # failure arcs
+            cost[lost] += backoff[ending[state[lost], here[lost] - 1]]
+            state[lost] -= 1
+            arc[lost] = ending[state[lost] + 1, here[lost]]
+            lost = lost[(state[lost] > 0) & (count[arc[lost]] == 0)]
+        score[live] += np.where(here >= own[live], cost + weight[arc], 0)
+        length[live] = np.where(count[arc] > 0, np.minimum(state + 1, order - 1), 0)
+        at[live] += 1
+        live = live[at[live] < stop[live]]
+    return np.bincount(text, score, len(parts))
 
 
 def _vocabulary(docs: DataFrame, training: Column) -> tuple[int, int]:
