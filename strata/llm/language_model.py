@@ -27,8 +27,8 @@ from strata.llm.words import LOWER, slices, windows, words_of
 
 #: Longest n-gram, and the weight k of the shorter context in tokens.
 ORDER, PRIOR = 2, 200.0
-#: Bytes of text in a block, about, and tokens that are read in one go.
-AUTOMATON_BYTES, STRETCH = 4 << 20, 64
+#: Tokens of a text that are read in one go.
+STRETCH = 64
 _START, _END = np.uint64(1), np.uint64(2)
 _SCORES = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 _SCORED = pa.schema([("doc_id", pa.int64()), ("training", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
@@ -145,7 +145,7 @@ def _vocabulary(docs: DataFrame, training: Column) -> tuple[int, int]:
 
 
 def score_texts(docs: DataFrame, training: Column, order: int = ORDER, prior: float = PRIOR,
-                block_bytes: int = AUTOMATON_BYTES) -> DataFrame:
+                block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
     """Log10 probability of every document under a model of the documents where `training` holds.
 
     Returns doc_id, training, n_tokens, n_known (tokens seen in training), train_tokens, base_score
