@@ -34,14 +34,21 @@ def keep_checkpoints(spark: SparkSession) -> None:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows, and remove the shuffle files that they were made from: nothing reads those again."""
-    conf, option = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(option, "false")
-    conf.set(option, "true")
+    """Checkpoint rows, and remove the shuffle files that they were made from: nothing reads those again.
+
+    Meanwhile rows go to Python in batches of a few megabytes, since one row may hold all shingles of a long text.
+    """
+    conf = rows.sparkSession.conf
+    options = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+               "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+    before = {option: conf.get(option, None) for option in options}
+    for option, value in options.items():
+        conf.set(option, value)
     try:
         return rows.select("*").checkpoint()
     finally:
-        conf.set(option, before)
+        for option, value in before.items():
+            conf.unset(option) if value is None else conf.set(option, value)
 
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES, *more: Column) -> tuple[DataFrame, int]:
