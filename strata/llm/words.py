@@ -75,11 +75,15 @@ _powers: dict[str, np.ndarray] = {}
 
 
 def _power(kind: str, step: int, size: int) -> np.ndarray:
-    if len(_powers.get(kind, ())) < size:
-        steps = np.full(size + (size >> 3) + 1, step, np.uint64)
+    """The first `size` powers of a step; those that only a very long text needs are not kept."""
+    powers = _powers.get(kind, np.zeros(0, np.uint64))
+    if len(powers) < size:
+        steps = np.full(max(size, SLICE_BYTES + 1), step, np.uint64)
         steps[0] = 1
-        _powers[kind] = np.cumprod(steps)
-    return _powers[kind][:size]
+        powers = np.cumprod(steps)
+        if size <= SLICE_BYTES + 1:
+            _powers[kind] = powers
+    return powers[:size]
 
 
 def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
