@@ -78,7 +78,7 @@ def top_customers(fact: DataFrame, dim_c: DataFrame, n: int) -> DataFrame:
     """
     per = fact.groupBy("id_client").agg(exact_sum(F.col("montant")).alias("_rev"), F.count("id_achat").alias("orders"))
     top = per.orderBy(F.desc("_rev"), F.asc("id_client")).limit(n)
-    named = F.broadcast(top).join(dim_c.select("id_client", "nom", "pays"), "id_client", "left")
+    named = F.broadcast(top).join(dim_c.select("id_client", "nom", "pays"), "id_client")  # every buyer is a customer
     rank = F.row_number().over(Window.orderBy(F.desc("_rev"), F.asc("id_client"))).cast("int")
     return named.select(rank.alias("rank_no"), "id_client", "nom", "pays",
                         round2(F.col("_rev")).alias("revenue"), "orders")

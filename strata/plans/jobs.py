@@ -141,11 +141,17 @@ def run_silver(spark: SparkSession, run: Run, as_of: date = AS_OF) -> None:
 # ---- gold -----------------------------------------------------------------------------------
 
 def run_gold(spark: SparkSession, run: Run, generated_at: str | None = None, publish: bool = True) -> None:
-    """Build the fifteen gold tables from the run's clean tables, then publish the run."""
+    """Build the fifteen gold tables from the run's clean tables, then publish the run.
+
+    The two facts are written first and read back, so only they join the customers.
+    """
     generated_at = generated_at or datetime.now().strftime("%Y-%m-%dT%H:%M:%S")
     g = Gold(run.read(spark, "silver", "clients_clean"), run.read(spark, "silver", "achats_clean"),
              run.read(spark, "silver", "promo_clean"), generated_at)
-    in_parallel(_write(df, run.path("gold", name)) for name, df in g.tables().items())
+    facts = {"fact_achats": g.fact_achats, "fact_promos": g.fact_promos}
+    in_parallel(_write(df, run.path("gold", name)) for name, df in facts.items())
+    g.fact_achats, g.fact_promos = (run.read(spark, "gold", name) for name in facts)
+    in_parallel(_write(df, run.path("gold", name)) for name, df in g.tables().items() if name not in facts)
     if publish:
         lake.publish(spark, run.root, run.run_id, generated_at)
 
