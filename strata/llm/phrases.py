@@ -1,8 +1,8 @@
 """Mine phrases whose words occur together far more often than apart.
 
 Every word of every text begins a suffix of up to four words of its sentence part.  Each batch of texts
-sends its distinct suffixes with their counts; Spark routes them by their leading words, so that each
-task holds one range of the sorted suffixes.  There, a three-way quicksort by one word after another
+sorts its distinct suffixes and counts them; Spark routes them by their leading words, so that each task
+holds one range of all suffixes.  A sample of texts tells where ranges should begin to be of like size.  There, a three-way quicksort by one word after another
 splits pointers to the suffixes into partitions with equal first words: a partition's size is the count
 of the phrase that it shares, and one below the least count is abandoned with everything in it.  Phrases
 at the edges of a range may go on in the next one; their counts are added up.
@@ -11,7 +11,8 @@ at the edges of a range may go on in the next one; their counts are added up.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +26,21 @@ from strata.llm.words import LOWER, slices, texts_of
 #: Most words of a phrase.
 LONGEST = 4
 #: Bytes of text whose suffixes are counted before they are sent, and bytes of text per range, about.
-BATCH_BYTES, RANGE_BYTES = 8 << 20, 64 << 20
+#: A task holds one range as numbers, some 10 to 20 times its text; larger executors can take larger ranges.
+BATCH_BYTES, RANGE_BYTES = 4 << 20, 16 << 20
 #: Partitions with at most this many suffixes are sorted at once.
 _SMALL = 2000
 #: What bytes are: 1 for white space between words, 2 for marks that end a sentence part, else 0.
 _KIND = np.zeros(256, np.uint8)
 _KIND[[0x20, 0x09]] = 1
 _KIND[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = 2
-_SUFFIX = "lang string, words string, times long"
+_SUFFIX = "lang string, words string, times long, range int"
+Suffix = tuple[str, list[str]]                                 # a language, and up to four words
 _PHRASE = "lang string, words string, length int, times long"
 
 
-def _suffixes(texts: pa.Array, langs: pa.Array) -> pa.Table:
-    """The distinct suffixes of the texts by language, with their counts."""
+def _suffixes(texts: pa.Array, langs: pa.Array, bounds_of_ranges: Sequence[Suffix] = ()) -> pa.Table:
+    """The distinct suffixes of the texts by language, in order, with their counts and ranges."""
     data, bounds = texts_of(texts)
     kind = _KIND[data]
     inside = kind == 0
@@ -51,7 +54,10 @@ def _suffixes(texts: pa.Array, langs: pa.Array) -> pa.Table:
     ends = np.append(letters[starts[1:]], letters[-1]) if len(starts) else letters[:0]
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(0, ends).astype(np.int64)),
                                              pa.py_buffer(LOWER[data[inside]])).dictionary_encode()
-    names = np.asarray(words.indices)
+    texts_by_name, order = words.dictionary, np.asarray(pc.sort_indices(words.dictionary))
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
+    names, texts_by_name = rank[np.asarray(words.indices)], texts_by_name.take(pa.array(order)).cast(pa.string())
     columns = {"lang": langs.take(pa.array(text))}
     for k in range(LONGEST):
         word = np.full(len(names), -1, np.int32)
@@ -60,19 +66,28 @@ def _suffixes(texts: pa.Array, langs: pa.Array) -> pa.Table:
             word[:stop] = np.where(part[k:] == part[:stop], names[k:], -1)
         columns[f"w{k}"] = word
     found = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
-    found = found.sort_by([(name, "ascending") for name in columns])     # neighbours alike: rows compress well
-    parts = [words.dictionary.take(pc.if_else(pc.less(found[f"w{k}"], 0), None, found[f"w{k}"])) for k in range(LONGEST)]
-    joined = pc.binary_join_element_wise(*[p.cast(pa.string()) for p in parts], " ", null_handling="skip")
-    return pa.table({"lang": found["lang"].cast(pa.string()), "words": joined, "times": found["count_all"]})
+    found = found.sort_by([(name, "ascending") for name in columns])
+    codes = [np.asarray(found[f"w{k}"]) for k in range(LONGEST)]
 
+    def suffix(at: int) -> Suffix:
+        return found["lang"][at].as_py(), [texts_by_name[int(own[at])].as_py() for own in codes if own[at] >= 0]
 
-def suffix_counts(docs: DataFrame) -> DataFrame:
-    """lang, words and times of every distinct suffix of each batch of texts; a null lang is "und"."""
+    steps = np.zeros(len(found) + 1, np.int32)
+    for bound in bounds_of_ranges:
+        steps[bisect_left(range(len(found)), bound, key=suffix)] += 1
+    parts = [texts_by_name.take(pa.array(own, mask=own < 0)) for own in codes]
+    joined = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
+    return pa.table({"lang": found["lang"].cast(pa.string()), "words": joined, "times": found["count_all"],
+                     "range": np.cumsum(steps[:-1], dtype=np.int32)})
+
+
+def suffix_counts(docs: DataFrame, bounds: Sequence[Suffix] = ()) -> DataFrame:
+    """lang, words, times and range of every distinct suffix of each batch of texts; a null lang is "und"."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def whole(waiting: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(pa.Table.from_batches(waiting), most=BATCH_BYTES):
                 part = part.combine_chunks()
-                yield from _suffixes(part["text"], part["lang"].combine_chunks()).to_batches(max_chunksize=100_000)
+                yield from _suffixes(part["text"], part["lang"].combine_chunks(), bounds).to_batches(max_chunksize=100_000)
 
         waiting, size = [], 0
         for batch in batches:
@@ -138,34 +153,60 @@ def _edges(words: list[np.ndarray], times: np.ndarray) -> set[tuple[int, int, in
     return found
 
 
+def _numbered(parts: list[pa.DictionaryArray]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of texts in their byte order, and the text of each number."""
+    unified = pa.chunked_array(parts).unify_dictionaries()
+    texts = unified.chunk(0).dictionary
+    order = np.asarray(pc.sort_indices(texts))
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
+    return np.concatenate([rank[np.asarray(part.indices)] for part in unified.chunks]), np.array(texts.to_pylist(), object)[order]
+
+
 def _phrases_of_range(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Counts of the frequent phrases of one range of suffixes, and of those at its edges."""
-    batches = list(batches)
-    if not sum(b.num_rows for b in batches):
+    langs, words, sizes, times = [], [], [], []
+    for batch in batches:                                      # texts are not kept, only which ones they are
+        if batch.num_rows:
+            split = pc.split_pattern(batch["words"], " ")
+            langs.append(batch["lang"].dictionary_encode())
+            words.append(split.flatten().dictionary_encode())
+            sizes.append(np.asarray(pc.list_value_length(split)).astype(np.int8))
+            times.append(np.asarray(batch["times"]).copy())
+    if not times:
         return
-    table = pa.Table.from_batches(batches).combine_chunks()
-    split = pc.split_pattern(table["words"].combine_chunks(), " ")
-    coded = split.flatten().dictionary_encode()
-    order = np.asarray(pc.sort_indices(coded.dictionary))
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    names, offsets = rank[np.asarray(coded.indices)], np.asarray(split.offsets)
-    size = np.diff(offsets)
-    langs = table["lang"].combine_chunks().dictionary_encode()
-    order = np.asarray(pc.rank(langs.dictionary))[np.asarray(langs.indices)].astype(np.int64)
-    columns = [order] + [np.where(size > k, names[np.minimum(offsets[:-1] + k, len(names) - 1)], -1) for k in range(LONGEST)]
-    times = np.asarray(table["times"])
-
-    found = {(at, depth, n) for at, depth, n in equal_partitions(columns, times, least)}
-    found |= {(int(np.flatnonzero(order == x)[0]), 1, int(times[order == x].sum())) for x in np.unique(order)}
-    by_phrase = {}
-    for at, depth, n in found | _edges(columns, times):
-        by_phrase[tuple(int(c[at]) for c in columns[:depth])] = (at, depth, n)
-    at, depth, n = map(np.array, zip(*by_phrase.values()))
-    words = table["words"].take(pa.array(at)).to_pylist()
+    lang, lang_texts = _numbered(langs)
+    flat, word_texts = _numbered(words)
+    del langs, words
+    sizes, times = np.concatenate(sizes), np.concatenate(times)
+    begins = np.cumsum(sizes, dtype=np.int64) - sizes
+    columns = [lang]
+    for k in range(LONGEST):
+        columns.append(np.full(len(times), -1, np.int32))
+        long = np.flatnonzero(sizes > k)
+        columns[-1][long] = flat[begins[long] + k]
+    del flat, begins
+
+    found = {tuple(int(c[at]) for c in columns[:depth]): n
+             for at, depth, n in [*equal_partitions(columns, times, least), *_edges(columns, times)]}
+    found |= {(x,): int(n) for x, n in enumerate(np.bincount(lang, times, len(lang_texts)))}
     yield pa.RecordBatch.from_arrays([
-        table["lang"].combine_chunks().take(pa.array(at)), pa.array([" ".join(w.split(" ")[:d - 1]) for w, d in zip(words, depth.tolist())]),
-        pa.array((depth - 1).astype(np.int32)), pa.array(n.astype(np.int64))], ["lang", "words", "length", "times"])
+        pa.array([lang_texts[x[0]] for x in found], pa.string()), pa.array([" ".join(word_texts[list(x[1:])]) for x in found], pa.string()),
+        pa.array([len(x) - 1 for x in found], pa.int32()), pa.array(found.values(), pa.int64())], ["lang", "words", "length", "times"])
+
+
+def range_bounds(docs: DataFrame, size: int, ranges: int) -> list[Suffix]:
+    """Suffixes at which ranges after the first begin, from those of a sample of texts.
+
+    The sample holds a thousandth of the text, 1 MB at least, and gives 200 suffixes a range, a million at
+    most.  It decides how evenly ranges are filled, never what is counted.
+    """
+    if ranges < 2:
+        return []
+    part = min(1.0, max(1 << 20, size / 1000) / size)
+    suffixes = suffix_counts(docs.sample(part, seed=1)).sample(min(1.0, min(200 * ranges, 1_000_000) / (part * size / 8)), seed=2)
+    found = sorted((row["lang"], row["words"].split(" ")) for row in suffixes.select("lang", "words").collect())
+    return [found[k * len(found) // ranges] for k in range(1, ranges)] if found else []
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
@@ -175,7 +216,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     ranges = 1 + size // RANGE_BYTES
-    routed = suffix_counts(docs).repartitionByRange(ranges, "lang", F.split("words", " "))
+    routed = suffix_counts(docs, range_bounds(docs, size, ranges)).repartitionById(ranges, "range")
     found = routed.mapInArrow(lambda batches: _phrases_of_range(batches, least), _PHRASE)
     return (found.groupBy("lang", "words", "length").agg(F.sum("times").alias("times"))
             .where((F.col("length") == 0) | (F.col("times") >= least)))
