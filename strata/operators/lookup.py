@@ -3,38 +3,39 @@
 Parents here are keyed uniquely (silver guarantees it), so each lookup is a many-to-one left
 join.  No broadcast hint is given for customers, whose number grows with the data: Spark
 broadcasts the side only when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
-and otherwise sort-merge joins, and adaptive execution splits the partition of a hot child key
-(one wholesale customer may hold a large share of purchases) into several tasks.
+and otherwise sort-merge joins both sides.
+
+One wholesale customer may hold a large share of all purchases, and rows without a customer share the
+NULL key.  Adaptive execution can deal such a partition to several tasks, but only where both sides of
+the join are shuffled for it.  Parents come out of an aggregate on their key, already in place, so the
+join also asks for equal ``_remainder`` of the key: Spark then shuffles the parents for the join too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MATCHED = "_has_parent"
+_PARENT_KEY = "_parent_key"
 
 
-def attach_parent(child: DataFrame, parent: DataFrame, key: str, carry: Sequence[str] = ()) -> DataFrame:
-    """Left-join the parent's ``carry`` columns and a match flag (true, or NULL when missing).
+def attach_parent(child: DataFrame, parent: DataFrame, key: str, carry: Sequence[str] = (), prefix: str = "") -> DataFrame:
+    """Left-join the parent's ``carry`` columns, named after ``prefix``, and a match flag (true, or NULL when missing).
 
     A NULL child key never matches.  The child's column order is kept, with the new columns last.
     """
-    right = parent.select(F.col(key), *[F.col(c) for c in carry], F.lit(True).alias(MATCHED))
-    joined = child.join(right, on=key, how="left")
-    return joined.select(*child.columns, *carry, MATCHED)
-
-
-def semi_join(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose key is a parent key."""
-    return child.join(parent.select(key), on=key, how="left_semi")
+    right = parent.select(F.col(key).alias(_PARENT_KEY), *[F.col(c).alias(f"_parent_{c}") for c in carry], F.lit(True).alias(MATCHED))
+    same = (child[key] == right[_PARENT_KEY]) & (_remainder(child[key]) == _remainder(right[_PARENT_KEY]))
+    joined = child.join(right, same, "left")
+    return joined.select(*[child[c] for c in child.columns], *[F.col(f"_parent_{c}").alias(prefix + c) for c in carry], MATCHED)
 
 
-def anti_join(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose key is NULL or not a parent key."""
-    return child.join(parent.select(key), on=key, how="left_anti")
+def _remainder(key: Column) -> Column:
+    """A second join key that follows from the first."""
+    return F.pmod(key, F.lit(2))
 
 
 def lookup_small(fact: DataFrame, dim: DataFrame, key: str, carry: Sequence[str]) -> DataFrame:

@@ -9,8 +9,6 @@ from strata.operators.quarantine import REASONS, first_per_key, is_valid
 from strata.plans.retail import SOURCE_ORDER
 from strata.plans.silver import Judged, Silver
 
-DATASET_LABELS = (("clients", "clients"), ("achats", "achats"), ("promo", "promos"))
-
 
 def _judged(s: Silver):
     return (("clients", s.clients), ("achats", s.achats), ("promos", s.promo))

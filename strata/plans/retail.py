@@ -52,16 +52,12 @@ class Dataset:
         return tuple(self.typing)
 
     def typed(self, bronze: DataFrame) -> DataFrame:
-        """Typed data columns, then any extra input columns, then the source position."""
+        """Typed data columns and any others in the order of the source, then the source position."""
         missing = [c for c in (*self.data_columns, *POSITION) if c not in bronze.columns]
         if missing:
             raise ValueError(f"{self.name}: required columns missing: {missing}")
-        extras = [c for c in bronze.columns if c not in self.data_columns and c not in POSITION]
-        return bronze.select(
-            *[fn(F.col(c)).alias(c) for c, fn in self.typing.items()],
-            *extras,
-            *POSITION,
-        )
+        columns = [c for c in bronze.columns if c not in POSITION]
+        return bronze.select(*[self.typing[c](F.col(c)).alias(c) if c in self.typing else F.col(c) for c in columns], *POSITION)
 
 
 def _text(c: Column) -> Column:

@@ -28,6 +28,8 @@ AS_OF = date(2026, 6, 30)
 # Customer columns the foreign-key join carries onto purchases and promotions, by new name.
 # Columns a query does not use are pruned from the join by the optimizer.
 PARENT_CARRY = {"pays": "pays", "date_inscription": "date_inscription", "client_landed_at": "landed_at"}
+# What their names begin with in judged rows, where a delivered column may have the same name.
+CARRIED = "_carried_"
 
 
 @dataclass
@@ -40,12 +42,18 @@ class Judged:
     columns: list[str]
     carried: tuple[str, ...] = field(default=())
 
-    def valid(self, carry: Sequence[str] = ()) -> DataFrame:
-        return valid_rows(self.frame).select(*self.columns, *carry)
+    def valid(self) -> DataFrame:
+        return valid_rows(self.frame).select(*self.columns)
 
     def clean(self, carry: Sequence[str] = ()) -> DataFrame:
-        """One row per key: the first valid row in source order."""
-        return first_valid_per_key(self.frame, [self.dataset.key], SOURCE_ORDER, [*self.columns, *carry])
+        """One row per key: the first valid row in source order.
+
+        ``carry`` names columns of its customer to add; they replace delivered columns of the same name.
+        """
+        own = [c for c in self.columns if c not in carry]
+        carried = [CARRIED + c for c in carry]
+        rows = first_valid_per_key(self.frame, [self.dataset.key], SOURCE_ORDER, [*own, *carried])
+        return rows.select(*own, *[F.col(c).alias(name) for c, name in zip(carried, carry)])
 
     def rejected(self) -> DataFrame:
         """Every row failing at least one rule, with the failed rules; copies each appear."""
@@ -103,7 +111,7 @@ def judge_dataset(bronze: DataFrame, dataset: Dataset, as_of: date = AS_OF,
     if dataset.parent_key is not None:
         if parents is None:
             raise ValueError(f"{dataset.name} needs its parent table")
-        typed = attach_parent(typed, parents, dataset.parent_key, carry)
+        typed = attach_parent(typed, parents, dataset.parent_key, carry, CARRIED)
     rules = dataset.rules(as_of)
     return Judged(dataset, judge(typed, rules), rules, columns, tuple(carry))
 

@@ -7,9 +7,12 @@ which decides the surviving copy of a duplicated key, is landed_at, then src_fil
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import re
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,12 +61,15 @@ def landed_before(bronze: dict[str, DataFrame], cutoff: str) -> dict[str, DataFr
 # delivered file holds.
 NULL_MARK = "\u0000"
 
-# Delivered CSV: header first, every column text, doubled-quote escapes.  Multi-line parsing keeps
-# quoted line breaks inside their field and reads each file whole in one task, which is what keeps
-# a file's rows in order for numbering them.  A file whose header differs from the expected columns
-# stops the read: bound by position, its values would land under the wrong names.
+# Delivered CSV: header first, every column text, doubled-quote escapes, white space kept.  Multi-line
+# parsing keeps quoted line breaks inside their field and reads each file whole in one task, which is
+# what keeps a file's rows in order for numbering them.  A line whose number of fields differs from its
+# header's is kept as it was written.
+MALFORMED = "malformed_line"
 LANDING_CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": NULL_MARK,
-                       "mode": "PERMISSIVE", "enforceSchema": "false"}
+                       "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
+# Headers are read by this many driver threads at once: a few bytes of each file.
+HEADER_READERS = 16
 
 LANDING_PATH = "_landing_path"
 _SEQ = "_landing_seq"
@@ -74,7 +80,7 @@ def landing_glob(root: str, dataset: str) -> str:
     return f"{root.rstrip('/')}/landing/{dataset}/*.csv"
 
 
-def with_file(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_file(raw: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
     """Data columns plus the file path and landing time (modification time, session time zone)."""
     return raw.select(*columns, F.col("_metadata.file_path").alias(LANDING_PATH),
                       F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"))
@@ -91,17 +97,66 @@ def positioned(files: DataFrame, dataset: str, columns: Sequence[str]) -> DataFr
     line = F.row_number().over(Window.partitionBy(LANDING_PATH).orderBy(_SEQ)) + 1
     name = F.url_decode(F.element_at(F.split(F.col(LANDING_PATH), "/"), -1))
     return seq.select(
-        *columns,
+        *[F.col(f"`{c}`") for c in columns],
         F.concat(F.lit(f"landing/{dataset}/"), name).alias("src_file"),
         line.cast("bigint").alias("src_line"),
         "landed_at",
     )
 
 
+def list_landing_files(spark: SparkSession, root: str, dataset: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time in milliseconds) of the current files of one dataset folder."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(landing_glob(root, dataset))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found if f.isFile())
+
+
+def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names in a file's first line; none for an empty file."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    try:
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([line.removeprefix("\ufeff")]), ())) if line else ()
+
+
+def read_delivered_files(spark: SparkSession, paths: Iterable[str], dataset: str, required: Sequence[str]) -> DataFrame:
+    """Land delivered files by the names in their own headers, in whatever order these come.
+
+    Columns: those of ``required``, any others that files have (NULL where a file lacks them),
+    ``malformed_line``, and the source position.  A line with too many or too few fields is kept whole in
+    ``malformed_line`` and its other columns are NULL.  A file without a required column, or with a column
+    named twice, stops the read before anything lands.
+    """
+    paths = list(paths)
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        headers = list(pool.map(lambda path: read_header(spark, path), paths))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path, header in zip(paths, headers):
+        missing = [c for c in required if c not in header]
+        if missing:
+            raise ValueError(f"{path}: required columns missing in the header: {missing}")
+        if len({c.lower() for c in header}) < len(header) or MALFORMED in header:
+            raise ValueError(f"{path}: a column name in the header is repeated or reserved: {list(header)}")
+        groups.setdefault(header, []).append(re.sub(r"([\\*?\[\]{}])", r"\\\1", path))
+    landed = with_file(spark.createDataFrame([], text_schema([*required, MALFORMED])).select(
+        "*", F.struct(F.lit("").alias("file_path"), F.lit(0).cast("timestamp").alias("file_modification_time")).alias("_metadata")),
+        [*required, MALFORMED])
+    for header, files in groups.items():
+        raw = spark.read.schema(text_schema([*header, MALFORMED])).options(**LANDING_CSV_OPTIONS).csv(files)
+        fields = [F.when(F.col(MALFORMED).isNull(), F.col(f"`{c}`")).alias(c) for c in header]
+        landed = landed.unionByName(with_file(raw, [*fields, F.col(MALFORMED)]), allowMissingColumns=True)
+    extras = [c for c in landed.columns if c not in (*required, MALFORMED, LANDING_PATH, "landed_at")]
+    return positioned(landed, dataset, [*required, *extras, MALFORMED])
+
+
 def read_landing_files(spark: SparkSession, root: str, dataset: str, columns: Sequence[str]) -> DataFrame:
-    """Land every current file of one dataset folder: text columns plus source position."""
-    raw = spark.read.schema(text_schema(list(columns))).options(**LANDING_CSV_OPTIONS).csv(landing_glob(root, dataset))
-    return positioned(with_file(raw, columns), dataset, columns)
+    """Land every current file of one dataset folder: see ``read_delivered_files``."""
+    return read_delivered_files(spark, [path for path, *_ in list_landing_files(spark, root, dataset)], dataset, columns)
 
 
 def read_landing(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -111,7 +166,3 @@ def read_landing(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-
-
-def position_columns() -> tuple[str, ...]:
-    return POSITION

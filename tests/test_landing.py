@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import analytics, catalog, jobs
+from strata.plans.silver import build_silver
 from strata.sources import lake
 from strata.sources.bronze import read_landing, read_landing_files
 from strata.sources.tables import read_table
@@ -72,11 +73,55 @@ def test_read_table_accepts_a_file_or_a_folder_of_parts(spark, scratch, data_dir
     assert read_table(spark, f"{one}/{part}", "json").count() == df.count()
 
 
-def test_a_reordered_header_stops_the_read(spark, scratch):
-    root = f"{scratch}/landing-reordered"
-    _write(f"{root}/landing/promo/p.csv", "promo_id,id_client,promo_name,promo_value\n1,7,WELCOME10,5\n", 1_775_000_000)
-    with pytest.raises(Exception, match="(?i)header"):
-        read_landing_files(spark, root, "promo", ["id_client", "promo_id", "promo_name", "promo_value"]).collect()
+# Made-up deliveries of one dataset: columns in another order with one more, a field too many, one too few,
+# a line break inside a malformed line, an empty file apart from its header.
+PROMO = ["id_client", "promo_id", "promo_name", "promo_value"]
+PROMO_FILES = {
+    "a.csv": "id_client,promo_id,promo_name,promo_value\n7,1,WELCOME10, 5 \n8,2,VIP25,6,7\n9,3,FLASH5\n10,4,,8\n",
+    "b[1].csv": 'promo_value,channel,promo_name,promo_id,id_client\n5,"shop, web",VIP25,5,7\n"x\ny",1\n',
+    "c.csv": "id_client,promo_id,promo_name,promo_value\n",
+}
+
+
+def test_files_land_by_their_own_headers(spark, scratch):
+    root = f"{scratch}/landing-headers"
+    for name, text in PROMO_FILES.items():
+        _write(f"{root}/landing/promo/{name}", text, 1_775_000_000)
+    got = read_landing_files(spark, root, "promo", PROMO)
+    assert got.columns == [*PROMO, "channel", "malformed_line", "src_file", "src_line", "landed_at"]
+    rows = sorted((tuple(r)[:8] for r in got.collect()), key=lambda r: (r[6], r[7]))
+    a, b = "landing/promo/a.csv", "landing/promo/b[1].csv"
+    assert rows == [
+        ("7", "1", "WELCOME10", " 5 ", None, None, a, 2),
+        (None, None, None, None, None, "8,2,VIP25,6,7", a, 3),
+        (None, None, None, None, None, "9,3,FLASH5", a, 4),
+        ("10", "4", None, "8", None, None, a, 5),
+        ("7", "5", "VIP25", "5", "shop, web", None, b, 2),
+        (None, None, None, None, None, '"x\ny",1', b, 3)]
+
+
+@pytest.mark.parametrize("header", ["id_client,promo_id,promo_name", "id_client,promo_id,promo_name,promo_value,promo_id", ""])
+def test_a_header_that_cannot_be_bound_stops_the_read(spark, scratch, header):
+    root = f"{scratch}/landing-unbound-{len(header)}"
+    _write(f"{root}/landing/promo/p.csv", header + "\n1,7,WELCOME10,5\n", 1_775_000_000)
+    with pytest.raises(ValueError, match="header"):
+        read_landing_files(spark, root, "promo", PROMO)
+
+
+def test_extra_columns_keep_their_place_in_silver(spark):
+    position = "src_file string, src_line long, landed_at timestamp_ntz"
+    at = datetime(2026, 4, 1)
+    clients = spark.createDataFrame([("7", "Ana Lima", "web", "ana.lima@example.com", "2024-01-02", "France", "c", 2, at)],
+                                    "id_client string, nom string, channel string, email string, date_inscription string, pays string, " + position)
+    achats = spark.createDataFrame([("1", "shipped to", "7", "2026-01-05", "12.5", "Laptop", "a", 2, at)],
+                                   "id_achat string, pays string, id_client string, date_achat string, montant string, produit string, " + position)
+    promo = spark.createDataFrame([], "id_client string, promo_id string, promo_name string, promo_value string, " + position)
+    silver = build_silver({"clients": clients, "achats": achats, "promo": promo})
+    tables = silver.tables()
+    assert tables["clients_clean"].columns == clients.columns
+    assert tables["achats_clean"].columns == achats.columns
+    assert tables["achats_clean"].first().pays == "shipped to"
+    assert silver.achats.clean(carry=("pays",)).first().pays == "France"
 
 
 def test_runs_started_in_one_second_get_different_ids(spark, scratch):
