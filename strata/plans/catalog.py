@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.defects import inject_defects as _inject_defects
-from strata.plans import analytics, audit, gold, incremental, jobs, runs, sketches
+from strata.plans import analytics, audit, customers, gold, incremental, incremental_gold as kept_kpis, jobs, runs, sketches
 from strata.plans.silver import AS_OF, Silver, build_silver
 from strata.sources import export, lake, listing
 from strata.sources.bronze import landed_before, read_landed
@@ -287,6 +287,20 @@ def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.purchase_gaps(_sales(silver_of(spark, folder)))
 
 
+def clients_history(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.clients_history(silver_of(spark, folder).clients.valid())
+
+
+def active_customers_30d(spark: SparkSession, folder: str) -> DataFrame:
+    sales = _sales(silver_of(spark, folder))
+    return customers.active_customers(sales, gold.dim_date(sales), 30)
+
+
+def spend_by_promo_code(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_of(spark, folder)
+    return customers.spend_by_promo_code(gold.dim_clients(s.clients.clean()), _sales(s), _fact_promos(s))
+
+
 # ---- approximate aggregates -----------------------------------------------------------------
 
 def heavy_buyers_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,3 +381,10 @@ def incremental_silver(spark: SparkSession, folder: str) -> DataFrame:
     state_dir = f"{lake.lake_root(spark)}/incremental/{uuid.uuid4().hex}"
     state = incremental.merge_files(spark, state_dir, read_landed(spark, folder), AS_OF)
     return state.table("achats_clean")
+
+
+def incremental_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Country and product KPIs kept current while every landed file is merged into a new silver state."""
+    state_dir = f"{lake.lake_root(spark)}/incremental/{uuid.uuid4().hex}"
+    bronze = {name: rows for name, rows in read_landed(spark, folder).items() if name != "promo"}
+    return kept_kpis.kpi_rows(kept_kpis.merge_and_keep(spark, state_dir, bronze, AS_OF))
