@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.defects import inject_defects as _inject_defects
-from strata.plans import analytics, audit, customers, gold, incremental, incremental_gold as kept_kpis, jobs, runs, sketches
+from strata.plans import analytics, audit, customers, gold, incremental, incremental_gold as kept_kpis, jobs, quality_by_run, runs, sketches
 from strata.plans.silver import AS_OF, Silver, build_silver
 from strata.sources import export, lake, listing
 from strata.sources.bronze import landed_before, read_landed
@@ -388,3 +388,7 @@ def incremental_gold(spark: SparkSession, folder: str) -> DataFrame:
     state_dir = f"{lake.lake_root(spark)}/incremental/{uuid.uuid4().hex}"
     bronze = {name: rows for name, rows in read_landed(spark, folder).items() if name != "promo"}
     return kept_kpis.kpi_rows(kept_kpis.merge_and_keep(spark, state_dir, bronze, AS_OF))
+
+
+def quality_report_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    return quality_by_run.quality_report_by_run(spark, read_landed(spark, folder), spark.read.parquet(f"{folder}/run_pointers.parquet"))

@@ -140,18 +140,20 @@ def run_silver(spark: SparkSession, run: Run, as_of: date = AS_OF) -> None:
 
 # ---- gold -----------------------------------------------------------------------------------
 
-def run_gold(spark: SparkSession, run: Run, generated_at: str | None = None, publish: bool = True) -> None:
-    """Build the fifteen gold tables from the run's clean tables, then publish the run.
+def write_gold(spark: SparkSession, g: Gold, folder: str) -> None:
+    """Write the fifteen gold tables to a folder; the two facts first, so only they join the customers."""
+    facts = {"fact_achats": g.fact_achats, "fact_promos": g.fact_promos}
+    in_parallel(_write(df, f"{folder}/{name}") for name, df in facts.items())
+    g.fact_achats, g.fact_promos = (spark.read.parquet(f"{folder}/{name}") for name in facts)
+    in_parallel(_write(df, f"{folder}/{name}") for name, df in g.tables().items() if name not in facts)
 
-    The two facts are written first and read back, so only they join the customers.
-    """
+
+def run_gold(spark: SparkSession, run: Run, generated_at: str | None = None, publish: bool = True) -> None:
+    """Build the fifteen gold tables from the run's clean tables, then publish the run."""
     generated_at = generated_at or datetime.now().strftime("%Y-%m-%dT%H:%M:%S")
     g = Gold(run.read(spark, "silver", "clients_clean"), run.read(spark, "silver", "achats_clean"),
              run.read(spark, "silver", "promo_clean"), generated_at)
-    facts = {"fact_achats": g.fact_achats, "fact_promos": g.fact_promos}
-    in_parallel(_write(df, run.path("gold", name)) for name, df in facts.items())
-    g.fact_achats, g.fact_promos = (run.read(spark, "gold", name) for name in facts)
-    in_parallel(_write(df, run.path("gold", name)) for name, df in g.tables().items() if name not in facts)
+    write_gold(spark, g, f"{lake.run_dir(run.root, run.run_id)}/gold")
     if publish:
         lake.publish(spark, run.root, run.run_id, generated_at)
 
@@ -168,16 +170,21 @@ def full_refresh(spark: SparkSession, root: str, bronze: Mapping[str, DataFrame]
     return run
 
 
-def read_latest(spark: SparkSession, root: str, table: str, layer: str = "gold") -> DataFrame:
-    """A table of the run readers currently see: the newest published pointer's run.
+def read_published(spark: SparkSession, root: str, gold_prefix: str | None, table: str) -> DataFrame:
+    """One of the fifteen gold tables in the folder that a published pointer names."""
+    if table not in GOLD_TABLES:
+        raise ValueError(f"not a gold table: {table}")
+    return spark.read.parquet(lake.published_path(root, gold_prefix, table))
+
+
+def read_latest(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A gold table as readers currently see it: that of the newest published pointer.
 
-    With nothing published yet, or where the newest pointer has an empty run id, the table is read
-    from ``<root>/<layer>/<table>``, the place an unversioned deployment writes it.
+    With nothing published yet, it is read from ``<root>/gold/<table>``, where a lake without run ids
+    keeps it.
     """
-    newest = latest_run(lake.read_pointers(spark, root)).select("run_id").collect()
-    if not newest or not newest[0]["run_id"]:
-        return spark.read.parquet(f"{root.rstrip('/')}/{layer}/{table}")
-    return Run(root, newest[0]["run_id"]).read(spark, layer, table)
+    newest = latest_run(lake.read_pointers(spark, root)).select("gold_prefix").collect()
+    return read_published(spark, root, newest[0]["gold_prefix"] if newest else None, table)
 
 
 def table_counts(spark: SparkSession, run: Run, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> DataFrame:

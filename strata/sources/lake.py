@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LAKE_CONF = "strata.lake.dir"
+#: Where the gold tables of a lake without run ids lie.
+UNVERSIONED = "gold/"
 
 POINTER_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType(), False),
@@ -53,6 +55,15 @@ def table_path(root: str, run_id: str, layer: str, table: str) -> str:
     return f"{run_dir(root, run_id)}/{layer}/{table}"
 
 
+def published_path(root: str, gold_prefix: str | None, table: str) -> str:
+    """Where a gold table lies that a pointer with this prefix publishes; None stands for no pointer.
+
+    The prefix may end in a slash or not; an empty one means the root itself.
+    """
+    parts = (root.rstrip("/"), (UNVERSIONED if gold_prefix is None else gold_prefix).strip("/"), table)
+    return "/".join(part for part in parts if part)
+
+
 def pointer_path(root: str) -> str:
     return f"{root}/_pointers"
 
@@ -92,8 +103,11 @@ def read_pointers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, root: str, run_id: str, generated_at: str) -> None:
-    """Append the pointer of a finished run; readers switch to it from now on."""
+    """Append the pointer of a finished run; readers switch to it from now on.
+
+    ``gold_prefix`` names the folder of its gold tables under the root; without a run id that is ``gold/``.
+    """
     row = spark.createDataFrame(
-        [(run_id, f"runs/{run_id}/", generated_at)], "run_id string, gold_prefix string, generated_at string")
+        [(run_id, f"runs/{run_id}/gold/" if run_id else UNVERSIONED, generated_at)], "run_id string, gold_prefix string, generated_at string")
     row = row.withColumn("written_at", F.localtimestamp())
     row.coalesce(1).write.mode("append").parquet(pointer_path(root))

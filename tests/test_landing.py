@@ -134,6 +134,18 @@ def test_an_empty_run_id_means_the_unversioned_layout(spark, scratch):
     spark.range(3).write.parquet(f"{root}/gold/kpi_global")
     lake.publish(spark, root, "", "2026-01-02T03:04:05")
     assert jobs.read_latest(spark, root, "kpi_global").count() == 3
+    assert lake.read_pointers(spark, root).first().gold_prefix == "gold/"
+
+
+def test_tables_are_read_where_the_pointer_says(spark, scratch):
+    root = f"{scratch}/prefixes"
+    for k, prefix in enumerate(("gold", "runs/a", "elsewhere/b/gold")):
+        spark.range(k + 1).write.parquet(f"{root}/{prefix}/kpi_global")
+    assert jobs.read_latest(spark, root, "kpi_global").count() == 1          # nothing is published yet
+    for k, prefix in ((2, "runs/a"), (2, "runs/a/"), (3, "/elsewhere/b/gold/"), (1, None), (1, "gold/")):
+        assert jobs.read_published(spark, root, prefix, "kpi_global").count() == k
+    with pytest.raises(ValueError):
+        jobs.read_published(spark, root, "runs/a", "fact_visits")
 
 
 def test_product_share_is_the_quotient_of_both_sums(spark):
