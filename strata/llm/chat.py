@@ -28,9 +28,17 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def _visit(part: Column) -> Column:
-    attached = part["kind"].isin(*ATTACHED)
-    return F.when(attached, F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(escape(F.coalesce(part["text"], F.lit(""))))
+def _flattened(parts: Column) -> Column:
+    """Text and placeholders of all parts in order; neighbouring texts are escaped as one, since a control
+    string could be split between them."""
+    def visit(seen: Column, part: Column) -> Column:
+        attached = part["kind"].isin(*ATTACHED)
+        placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
+        return F.struct(F.when(attached, F.concat(seen["done"], escape(seen["open"]), placeholder)).otherwise(seen["done"]).alias("done"),
+                        F.when(attached, F.lit("")).otherwise(F.concat(seen["open"], F.coalesce(part["text"], F.lit("")))).alias("open"))
+
+    return F.aggregate(parts, F.struct(F.lit("").alias("done"), F.lit("").alias("open")), visit,
+                       lambda seen: F.concat(seen["done"], escape(seen["open"])))
 
 
 def format_chats(messages: DataFrame) -> DataFrame:
@@ -44,7 +52,7 @@ def format_chats(messages: DataFrame) -> DataFrame:
     """
     parts = F.coalesce("parts", F.array().cast("array<struct<kind:string,text:string,ref:string,tokens:int>>"))
     role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit(LINE))
-    body = F.array_join(F.transform(parts, _visit), "")
+    body = _flattened(parts)
     attached = F.transform(F.filter(parts, lambda p: p["kind"].isin(*ATTACHED)),
                            lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), F.coalesce(p["tokens"], F.lit(0)).alias("tokens")))
     order = W.partitionBy("conv_id").orderBy("turn", "role", "parts")

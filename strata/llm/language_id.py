@@ -96,11 +96,11 @@ class Trees:
 
 def _sampled(docs: DataFrame, training: Column, sample: int) -> DataFrame:
     """About `sample` labelled texts of each language, chosen by a hash of doc_id."""
-    labelled = docs.where(training & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = F.least(F.lit(1.0), F.lit(float(sample)) / F.col("n"))
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    labelled = docs.where(training & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))         # a row per language: a few hundred at most
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    return labelled.join(sizes, "lang").where(place < share).select("lang", "text")
+    share = F.least(F.lit(1.0), F.lit(float(sample)) / F.col("n"))
+    return labelled.join(F.broadcast(sizes), "lang").where(place < share).select("lang", "text")
 
 
 def grow_trees(docs: DataFrame, training: Column, sample: int = SAMPLE) -> Trees | None:
@@ -148,16 +148,19 @@ def grow_trees(docs: DataFrame, training: Column, sample: int = SAMPLE) -> Trees
 def predict(docs: DataFrame, trees: Trees | None, carried: Column | None = None) -> DataFrame:
     """doc_id, lang_pred, score and bits of every document, from its whole text alone.
 
-    `carried`, a column computed from a row of `docs`, is returned with that row as `carried`.
+    `carried`, a column computed from a row of `docs`, is returned with that row as `carried`, and so is
+    its `text`.
     `bits` is the mean code length of a byte in the predicted language.  A text that is null or has no
     letter is "und", with score 0 and no bits, and so is every text when no language was learnt.  Of
     languages with equal code lengths, the first by name is taken.  Columns other than doc_id and text
     are ignored.
     """
+    carries = carried is not None
     packed = docs.sparkSession.sparkContext.broadcast(
         None if trees is None else (trees.langs, trees.symbol, np.flatnonzero(trees.known).astype(np.uint32), trees.bits, trees.escape, trees.shorter))
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()             # what earlier tasks of this worker left behind
         own = None
         if packed.value is not None:
             own = Trees.__new__(Trees)
@@ -182,15 +185,16 @@ def predict(docs: DataFrame, trees: Trees | None, carried: Column | None = None)
                     at = np.flatnonzero(full)[use]
                     lang[at] = np.array(own.langs, object)[best[use]]
                     score[at], bits[at] = sure[use], (least / sizes)[use]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["carried"], pa.array(lang, pa.string()), pa.array(score),
-                                                  pa.array(bits, from_pandas=True)], ["doc_id", "carried", "lang_pred", "score", "bits"])
+                given = [part["carried"], part["text"]] if carries else []
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *given, pa.array(lang, pa.string()), pa.array(score),
+                                                  pa.array(bits, from_pandas=True)], names)
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                       (F.lit(None).cast("boolean") if carried is None else carried).alias("carried"))
-    schema = T.StructType([rows.schema["doc_id"], rows.schema["carried"], T.StructField("lang_pred", T.StringType()),
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *([carried.alias("carried")] if carries else []),
+                       F.col("text").cast("string").alias("text"))
+    schema = T.StructType([*(rows.schema if carries else rows.schema[:1]), T.StructField("lang_pred", T.StringType()),
                            T.StructField("score", T.DoubleType()), T.StructField("bits", T.DoubleType())])
-    found = rows.mapInArrow(of, schema)
-    return found.drop("carried") if carried is None else found
+    names = schema.names
+    return rows.mapInArrow(of, schema)
 
 
 def _has_letter(texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -96,7 +96,8 @@ def _sampled(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
         share = F.when(F.col("toxic") == label, F.lit(min(1.0, sample / 2 / size))).otherwise(share)
     chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000 < share)
     # as many rows of two numbers as the sample has, whatever the size of the tables
-    return docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["id"]).select(F.col("text").cast("string").alias("text"), "toxic")
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    return texts.join(F.broadcast(chosen), texts["doc_id"] == chosen["id"]).select("text", "toxic")
 
 
 def fit_machine(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, terms: int = TERMS) -> Machine:
