@@ -29,13 +29,14 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     document there is nothing to judge by, and only texts without letters go.
     """
     trees = language_id.grow_trees(docs, F.lit(True))
-    found = language_id.predict(docs, trees, F.struct(*docs.columns))
+    others = [c for c in docs.columns if c != "text"]                     # the text goes to Python once
+    found = language_id.predict(docs, trees, F.struct(*others))
     if trees is not None:
         found = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("bits") <= MOST_BITS))
     else:
-        found = found.where(F.col("carried.text").rlike(r"\p{L}"))
+        found = found.where(F.col("text").rlike(r"\p{L}"))
     lang = F.coalesce("carried.lang", F.nullif("lang_pred", F.lit(language_id.UNKNOWN))).alias("lang")
-    return found.select(*[lang if c == "lang" else F.col(f"carried.{c}") for c in docs.columns])
+    return found.select(*[lang if c == "lang" else F.col("text" if c == "text" else f"carried.`{c}`") for c in docs.columns])
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
