@@ -27,8 +27,8 @@ from strata.llm.words import slices, spans, words_of
 OPEN, GROUP_DOCS = 1 << 16, 100_000
 _PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-#: Known segments that an encoder keeps.
-_KNOWN = 2_000_000
+#: Known segments that an encoder keeps, and bytes of text that it works on at once: workers live on with both.
+_KNOWN, _SLICE_BYTES = 400_000, 1 << 19
 #: How the vocabulary splits a text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -125,9 +125,10 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end: int, size: int) -> DataFra
     sent = docs.sparkSession.sparkContext.broadcast(files)  # two vocabulary files
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()             # what earlier tasks of this worker left behind
         encode = _encoder(*sent.value, end)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=_SLICE_BYTES):
                 ids, begins = encode(part["text"])
                 length = np.diff(begins)
                 pieces = -(-length // size)
