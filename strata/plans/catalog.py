@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.defects import inject_defects as _inject_defects
-from strata.plans import analytics, audit, customers, gold, incremental, incremental_gold as kept_kpis, jobs, quality_by_run, runs, sketches
+from strata.plans import analytics, audit, customers, gold, incremental, incremental_gold as kept_kpis, jobs, profile, quality_by_run, repair, runs, sketches
 from strata.plans.silver import AS_OF, Silver, build_silver
 from strata.sources import export, lake, listing
 from strata.sources.bronze import landed_before, read_landed
@@ -364,6 +364,10 @@ def run_pointer_audit(spark: SparkSession, folder: str) -> DataFrame:
     return runs.run_pointer_audit(spark.read.parquet(f"{folder}/run_pointers.parquet"))
 
 
+def expire_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.expire_runs(spark.read.parquet(f"{folder}/run_pointers.parquet"))
+
+
 def source_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return listing.source_inventory(spark.read.parquet(f"{folder}/source_listing.parquet"))
 
@@ -392,3 +396,18 @@ def incremental_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report_by_run(spark: SparkSession, folder: str) -> DataFrame:
     return quality_by_run.quality_report_by_run(spark, read_landed(spark, folder), spark.read.parquet(f"{folder}/run_pointers.parquet"))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 on how recently, how often and for how much they bought."""
+    return customers.customer_segments(_sales(silver_of(spark, folder)), AS_OF)
+
+
+def profile_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The shapes of the delivered values of every column."""
+    return profile.profile_sources(read_landed(spark, folder))
+
+
+def repair_rejected(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined purchases that return after repairing how they, or their customers, were written."""
+    return repair.returned_purchases(read_landed(spark, folder), AS_OF)

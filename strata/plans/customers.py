@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.money import exact_sum, money_or_zero, ratio2
+from strata.functions.money import exact_sum, money_or_zero, ratio2, round2
 from strata.plans.retail import CLIENTS, SOURCE_ORDER
 
 
@@ -82,3 +84,43 @@ def spend_by_promo_code(clients: DataFrame, sales: DataFrame, promos: DataFrame)
     return sums.join(medians, F.col("promo_name").eqNullSafe(F.col("_name"))).select(
         "promo_name", "customers", "buyers", money_or_zero(F.col("total")).alias("revenue"),
         ratio2(F.col("total"), F.col("customers")).alias("revenue_per_customer"), F.col("median").alias("median_spend"))
+
+
+def _values_at(rows: DataFrame, value: str, places: list[Column]) -> DataFrame:
+    """One row with an array: the values at these places (from 1) of all rows in ascending order.
+
+    A place is a function of ``total``, the number of rows.  Equal values are counted first, then bands of
+    neighbouring values; only bands that hold a wanted place are sorted, each in its own task.
+    """
+    v = F.col(value).cast("double")
+    counted = rows.groupBy(value).agg(F.count("*").alias("n")).withColumn("band", F.floor(F.signum(v) * F.log2(F.abs(v) + 1) * 256))
+    bands = counted.groupBy("band").agg(F.sum("n").alias("size"))
+    upto = F.sum("size").over(Window.orderBy("band"))                       # one row per band: a few thousand
+    bands = bands.select("band", (upto - F.col("size")).alias("before"), upto.alias("upto"), F.sum("size").over(Window.partitionBy()).alias("total"))
+    wanted = bands.select("*", F.posexplode(F.array(*places)).alias("k", "place")).where("before < place and place <= upto")
+    wanted = wanted.groupBy("band", "before").agg(F.collect_list(F.struct("k", "place")).alias("wanted"))
+    last = F.col("before") + F.sum("n").over(Window.partitionBy("band").orderBy(value))
+    placed = counted.join(wanted, "band").select(value, "wanted", last.alias("last"), (last - F.col("n")).alias("skipped"))
+    found = placed.select(value, "last", "skipped", F.inline("wanted")).where("skipped < place and place <= last")
+    return found.agg(F.transform(F.sort_array(F.collect_list(F.struct("k", value))), lambda x: x[value]).alias("cuts"))
+
+
+def customer_segments(sales: DataFrame, as_of: date, groups: int = 5) -> DataFrame:
+    """Scores from 1 to ``groups`` of every buyer: how recently, how often and for how much they bought.
+
+    A score is 1 plus the whole part of ``groups`` times the share of buyers who are strictly worse, so equal
+    buyers score alike.  That is 1 plus the number of cuts below the buyer's value, where the cuts are the values
+    at each ``groups``-th of the order; so buyers are never sorted as a whole.
+    """
+    total = F.sum(F.col("montant").cast("decimal(18,6)"))
+    buyers = sales.groupBy("id_client").agg(F.max("pays").alias("pays"), F.max("date_achat").alias("last"), F.count("*").alias("orders"), total.alias("total"))
+    buyers = buyers.withColumn("recency_days", F.datediff(F.lit(as_of), "last")).withColumn("recent", -F.col("recency_days"))
+    places = [F.ceil(F.col("total") * k / groups) for k in range(1, groups)]
+
+    names = {"recent": "recency_score", "orders": "frequency_score", "total": "monetary_score"}
+    scored = buyers.select("*", *[_values_at(buyers.select(value), value, places).scalar().alias(f"_{name}") for value, name in names.items()])
+
+    def score(value: str) -> Column:
+        return (1 + F.size(F.filter(f"_{names[value]}", lambda cut: cut < F.col(value)))).cast("int").alias(names[value])
+
+    return scored.select("id_client", "pays", "recency_days", "orders", round2(F.col("total")).alias("revenue"), *[score(value) for value in names])

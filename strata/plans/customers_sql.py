@@ -35,3 +35,15 @@ SELECT promo_name, count(*) AS customers, count_if(bought) AS buyers, CAST(round
        CAST(sum(s) FILTER (k IN ((n + 1) // 2, n // 2 + 1)) AS DOUBLE) / any_value(CASE WHEN n % 2 = 0 THEN 2 ELSE 1 END) AS median_spend
 FROM placed GROUP BY promo_name
 """
+
+CUSTOMER_SEGMENTS_SQL = """
+WITH buyers AS (
+  SELECT id_client, any_value(pays) AS pays, date_diff('day', max(date_achat), DATE '2026-06-30') AS days, count(*) AS orders,
+         sum(montant::DECIMAL(18,6)) AS total
+  FROM fact_achats GROUP BY id_client)
+SELECT id_client, pays, days AS recency_days, orders, round(total, 2)::DOUBLE AS revenue,
+       1 + 5 * (rank() OVER (ORDER BY days DESC) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY total) - 1) // count(*) OVER () AS monetary_score
+FROM buyers
+"""

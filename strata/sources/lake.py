@@ -6,6 +6,7 @@
     <root>/runs/<run_id>/silver/<table>/       clean and rejected tables, quality report
     <root>/runs/<run_id>/gold/<table>/         star schema, KPI tables and rollups
     <root>/_pointers/                          append-only log of published runs
+    <root>/_replaced/                          append-only log of runs that an erasure replaced
     <root>/exports/<table>/                    CSV exports for spreadsheet users
 
 A run never modifies another run's folder, so earlier runs stay readable while a new one is
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 LAKE_CONF = "strata.lake.dir"
 #: Where the gold tables of a lake without run ids lie.
 UNVERSIONED = "gold/"
+REPLACED_SCHEMA = "run_id string, replaced_by string"
 
 POINTER_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType(), False),
@@ -107,7 +109,22 @@ def publish(spark: SparkSession, root: str, run_id: str, generated_at: str) -> N
 
     ``gold_prefix`` names the folder of its gold tables under the root; without a run id that is ``gold/``.
     """
-    row = spark.createDataFrame(
-        [(run_id, f"runs/{run_id}/gold/" if run_id else UNVERSIONED, generated_at)], "run_id string, gold_prefix string, generated_at string")
-    row = row.withColumn("written_at", F.localtimestamp())
-    row.coalesce(1).write.mode("append").parquet(pointer_path(root))
+    publish_all(spark, root, [(run_id, generated_at)])
+
+
+def publish_all(spark: SparkSession, root: str, runs: list[tuple[str, str]]) -> None:
+    """Append the pointers of finished runs, (run_id, generated_at), in one write; readers see the greatest run id."""
+    rows = [(run_id, f"runs/{run_id}/gold/" if run_id else UNVERSIONED, generated_at) for run_id, generated_at in runs]
+    pointers = spark.createDataFrame(rows, "run_id string, gold_prefix string, generated_at string")
+    pointers.withColumn("written_at", F.localtimestamp()).coalesce(1).write.mode("append").parquet(pointer_path(root))
+
+
+def note_replaced(spark: SparkSession, root: str, runs: list[tuple[str, str]]) -> None:
+    """Log runs that must not be used any more, each with the run that took its place."""
+    spark.createDataFrame(runs, REPLACED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_replaced")
+
+
+def read_replaced(spark: SparkSession, root: str) -> DataFrame:
+    """The log of replaced runs; empty when there are none."""
+    path = f"{root}/_replaced"
+    return spark.read.schema(REPLACED_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], REPLACED_SCHEMA)

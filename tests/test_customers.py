@@ -25,7 +25,8 @@ def tables(spark, data_dir, request):
 
 @pytest.mark.parametrize("name, sql", [("clients_history", customers_sql.CLIENTS_HISTORY_SQL),
                                        ("active_customers_30d", customers_sql.ACTIVE_CUSTOMERS_SQL),
-                                       ("spend_by_promo_code", customers_sql.SPEND_BY_PROMO_CODE_SQL)])
+                                       ("spend_by_promo_code", customers_sql.SPEND_BY_PROMO_CODE_SQL),
+                                       ("customer_segments", customers_sql.CUSTOMER_SEGMENTS_SQL)])
 def test_report_matches_sql(spark, tables, name, sql):
     folder, con = tables
     assert_same_rows(getattr(catalog, name)(spark, folder), con.execute(sql).df())
@@ -61,3 +62,13 @@ def test_medians_of_wide_groups(spark):
     got = {r.g: r.median for r in customers.exact_medians(rows, "g", "v").collect()}
     values = {str(k): sorted(round(float(i * i) / 7, 6) for i in range(k, 1001, 2)) for k in (0, 1)}
     assert got == pytest.approx({"0": values["0"][250], "1": (values["1"][249] + values["1"][250]) / 2}, abs=1e-6)
+
+
+def test_equal_buyers_score_alike(spark):
+    day = DAY(2026, 6, 1)
+    sales = [(k, "France", day, 10.0) for k in range(1, 5)] + [(5, "Spain", DAY(2026, 6, 30), 10.0), (5, "Spain", day, 0.001)]
+    rows = customers.customer_segments(spark.createDataFrame(sales, "id_client long, pays string, date_achat date, montant double"), DAY(2026, 6, 30)).collect()
+    got = {r.id_client: tuple(r)[1:] for r in rows}
+    assert got == {k: ("France", 29, 1, 10.0, 1, 1, 1) for k in range(1, 5)} | {5: ("Spain", 0, 2, 10.0, 5, 5, 5)}
+    nobody = spark.createDataFrame([], "id_client long, pays string, date_achat date, montant double")
+    assert customers.customer_segments(nobody, day).count() == 0
