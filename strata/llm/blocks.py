@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.words import return_memory
+
 #: Bytes of text in a block, about.
 BLOCK_BYTES = 8 << 20
 
@@ -89,6 +91,7 @@ def answered(asked: DataFrame, answer: Callable[[np.ndarray, np.ndarray, np.ndar
     returns the bytes that go back to each.
     """
     def of_bucket(table: pa.Table) -> pa.Table:
+        return_memory()
         table = table.sort_by("block")
         names, notes = table["names"].to_pylist(), table["notes"].to_pylist()
         width = np.dtype(name_type).itemsize
@@ -103,6 +106,7 @@ def with_answers(blocked: DataFrame, answers: DataFrame,
                  work: Callable[[int, pa.Table, list[bytes]], pa.Table], schema: str) -> DataFrame:
     """Run `work` on each block with the answers to its questions, in the order of the buckets."""
     def of_block(texts: pa.Table, found: pa.Table) -> pa.Table:
+        return_memory()
         block = (texts if texts.num_rows else found)["block"][0].as_py()
         return work(block, texts.combine_chunks(), found.sort_by("bucket")["answer"].to_pylist())
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.blocks import keep_checkpoints, stored
+from strata.llm.words import return_memory
 
 #: Digests in a shard, about, and digests per seed.
 SHARD, PER_SEED = 1024, 4
@@ -29,6 +30,7 @@ _SLOTS = "array<struct<digest: binary, keep_id: bigint, copies: bigint>>"
 def digests(docs: DataFrame) -> DataFrame:
     """doc_id and the SHA-256 of each text, after lower-casing A-Z alone; a null text counts as empty."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for batch in batches:
             texts = pc.ascii_lower(batch["text"].fill_null("")).cast(pa.large_binary())
             found = [hashlib.sha256(x.as_buffer()).digest() for x in texts]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.words import LETTERS, LOWER, slices, texts_of
+from strata.llm.words import LETTERS, LOWER, return_memory, slices, texts_of
 
 #: Labelled documents per language that the trees are grown from, about.
 SAMPLE = 2000
@@ -160,7 +160,7 @@ def predict(docs: DataFrame, trees: Trees | None, carried: Column | None = None)
         None if trees is None else (trees.langs, trees.symbol, np.flatnonzero(trees.known).astype(np.uint32), trees.bits, trees.escape, trees.shorter))
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pa.default_memory_pool().release_unused()             # what earlier tasks of this worker left behind
+        return_memory()
         own = None
         if packed.value is not None:
             own = Trees.__new__(Trees)

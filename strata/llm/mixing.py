@@ -18,7 +18,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from strata.llm.blocks import keep_checkpoints, stored
-from strata.llm.words import slices, words_of
+from strata.llm.words import return_memory, slices, words_of
 
 #: Words in a block, draws in an output shard, and documents in a stretch of a source, about.
 BLOCK_WORDS, SHARD_DRAWS, STRETCH = 128, 1 << 16, 50_000
@@ -59,6 +59,7 @@ def permuted(place: np.ndarray, size: int, key: int) -> np.ndarray:
 def word_counts(docs: DataFrame) -> DataFrame:
     """doc_id, source and size, the number of words, of every document."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for batch in batches:
             for part in slices(batch):
                 size = np.diff(words_of(part["text"]).first).astype(np.int64)
@@ -151,19 +152,21 @@ def take_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     columns = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for text, spans in zip(batch["text"], batch["_ranges"].to_pylist()):
-                words = words_of(pa.array([text]))
-                data, last, pieces = memoryview(words.data), len(words.starts), []
+        return_memory()
+        for part in (part for batch in batches for part in slices(batch)):
+            words, texts = words_of(part["text"]), []
+            data = memoryview(words.data)
+            for row, spans in enumerate(part["_ranges"].to_pylist()):
+                first, last, pieces = words.first[row], words.first[row + 1], []
                 for span in spans:
-                    begin, end = span["start"], min(span["start"] + span["length"], last)
+                    begin, end = first + span["start"], min(first + span["start"] + span["length"], last)
                     if pieces and pieces[-1][1] == begin:
                         pieces[-1][1] = end
                     elif begin < end:
                         pieces.append([begin, end])
-                texts.append(b"\n".join(bytes(data[words.starts[a] if a else 0:words.ends[b - 1] if b < last else len(data)]) for a, b in pieces).decode())
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if name == "text" else batch[name] for name in columns], names=columns)
+                texts.append(b"\n".join(bytes(data[words.starts[a] if a > first else words.bounds[row]:words.ends[b - 1] if b < last else words.bounds[row + 1]])
+                                        for a, b in pieces).decode())
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if name == "text" else part[name] for name in columns], names=columns)
 
     found = joined.select(*[docs[c] for c in columns], "_ranges").mapInArrow(cut, docs.schema)
     return found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else found

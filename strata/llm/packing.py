@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.words import slices, spans, words_of
+from strata.llm.words import return_memory, slices, spans, words_of
 
 #: Open sequences of a group, and documents in a group, about.
 OPEN, GROUP_DOCS = 1 << 16, 100_000
@@ -125,7 +125,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end: int, size: int) -> DataFra
     sent = docs.sparkSession.sparkContext.broadcast(files)  # two vocabulary files
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pa.default_memory_pool().release_unused()             # what earlier tasks of this worker left behind
+        return_memory()
         encode = _encoder(*sent.value, end)
         for batch in batches:
             for part in slices(batch, most=_SLICE_BYTES):

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import blocks
 from strata.llm.components import components
-from strata.llm.words import LOWER, join, mix, slices, windows, words_of
+from strata.llm.words import LOWER, join, mix, return_memory, slices, windows, words_of
 
 #: Largest ratio of sizes in a band; linked sets lie in one band or in neighbours.
 BAND = 1.4
@@ -134,6 +134,7 @@ def shingle_sets(docs: DataFrame, n: int, percent: int, block_bytes: int = block
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose sets are similar, by intersecting their sorted arrays."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for batch in batches:
             linked = []
             for left, right in zip(batch["left"], batch["right"]):

@@ -6,7 +6,9 @@ cluster without a shared dictionary.  Two different words share a name with prob
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +25,24 @@ LOWER = SAME.copy()
 LOWER[65:91] += 32
 LETTERS = np.where((SAME < 128) & ((LOWER < 97) | (LOWER > 122)), 32, LOWER).astype(np.uint8)
 _BYTE = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+#: Longest span in bytes that is named by powers.
+_LONG = 64
 _STEP = 0x9E3779B97F4A7C15 | 3
 _BACK = pow(_STEP, -1, 2**64)
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers live on from task to task and from stage to stage, and would hold on to it.  Tasks call
+    this as they begin; where the C library cannot trim its heap, only Arrow's memory is given back.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 class Words(NamedTuple):
     data: np.ndarray    #: bytes of all texts, one after another
     starts: np.ndarray  #: first byte of each word
@@ -87,11 +103,18 @@ def _power(kind: str, step: int, size: int) -> np.ndarray:
 
 
 def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """uint64 names of the given spans of bytes."""
+    """uint64 names of the given spans of bytes.
+
+    Names are computed for all spans at once from powers modulo 2**64, which certain long patterns of two
+    letters defeat; so long spans get a cryptographic digest instead.
+    """
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * _power("step", _STEP, len(data)), out=total[1:])
     back = _power("back", _BACK, len(data) + 1)
-    return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    names = mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    for k in np.flatnonzero(ends - starts > _LONG).tolist():
+        names[k] = int.from_bytes(blake2b(data[starts[k]:ends[k]], digest_size=8).digest(), "little")
+    return names
 
 
 def texts_of(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
