@@ -6,6 +6,7 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +135,20 @@ def test_search_equals_a_full_scan(docs, none):
     assert search.search(none, queries).count() == 0
 
 
+def test_queries_are_stored_once_for_all_shards(docs, monkeypatch):
+    queries = docs.where("doc_id % 5 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    stored, kept, found = search.stored, [], []
+    monkeypatch.setattr(search, "stored", lambda rows: kept.append(stored(rows)) or kept[-1])
+    for shard_bytes, query_bytes in ((1 << 20, 1 << 20), (5_000, 1 << 20), (5_000, 2_000)):
+        kept.clear()
+        found.append(sorted((r.query_id, r.rank, r.doc_id, round(r.score, 9))
+                            for r in search.search(docs, queries, 4, shard_bytes, query_bytes).collect()))
+        blocks = next(rows for rows in kept if "weights" in rows.columns).collect()
+        ids = [i for row in blocks for i in np.frombuffer(row.ids, np.int64).tolist()]
+        assert len(ids) == len(set(ids)) == len({q for q, *_ in found[-1]})
+    assert found[0] and found[0] == found[1] == found[2]
+
+
 def test_mixture_meets_its_targets(docs, none):
     placed, ranges = mixing.mix(docs, block_words=16)
     size = {r.source: r.source_size for r in placed.collect()}
