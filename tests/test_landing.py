@@ -154,3 +154,15 @@ def test_product_share_is_the_quotient_of_both_sums(spark):
             .withColumn("montant", F.col("montant").cast("double")))
     got = {(r.pays, r.produit): r.share for r in analytics.product_country_revenue(fact).collect()}
     assert got == {("France", "Camera"): 20.0 / 60.01, ("France", "Laptop"): 40.01 / 60.01, ("Spain", "Camera"): 1.0}
+
+
+def test_a_few_rows_are_read_without_python(spark):
+    # Made-up log rows of two merges.
+    schema = "version int, landed_at timestamp_ntz, tables array<string>"
+    rows = [(1, datetime(2026, 4, 1, 23, 30), ["achats_clean"]), (2, None, [])]
+    few = lake.few_rows(spark, rows, schema)
+    assert few.schema == spark.createDataFrame([], schema).schema
+    assert [tuple(r) for r in few.collect()] == rows
+    none = lake.few_rows(spark, [], schema)
+    assert none.columns == few.columns and none.isEmpty()
+    assert "LocalTableScan" in few._jdf.queryExecution().executedPlan().toString()
